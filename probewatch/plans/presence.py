@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probewatch.operators import alerts, devices, rollups, visits, watchlist
+from probewatch.operators import alerts, copresence, devices, rollups, visits, watchlist
 from probewatch.plans.capture import probes, track_seconds
 from probewatch.session import work_path
 from probewatch.sources import tables
@@ -124,3 +124,11 @@ def alert_outbox(spark: SparkSession, tables_dir: str, outbox_path: str | None =
     alerts.append_to_outbox(rows, path)
     return (spark.read.parquet(path)
             .select("person", "ts_timestamp", "recipient", "subject", "body"))
+
+
+def co_presence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return copresence.co_presence_pairs(copresence.slots(probes(spark, tables_dir)))
+
+
+def co_presence_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return copresence.co_presence_groups(copresence.slots(probes(spark, tables_dir)))

@@ -227,3 +227,11 @@ SELECT priority, mac_pattern, person, issue FROM (
               WHEN NOT regexp_full_match(mac_pattern, '[0-9A-F]{2}:[0-9A-F]{2}:[0-9A-F]{2}:[0-9A-F]{2}:[0-9A-F]{2}:[0-9A-F]{2}')
               THEN 'not_full_address' END AS issue
   FROM watchlist) WHERE issue IS NOT NULL"""
+
+CO_PRESENCE_PAIRS_SQL = f"""
+WITH {CLASSIFIED_LINES_CTE},
+slots AS (SELECT DISTINCT id_counter, ts_timestamp - ts_timestamp % 60000 AS minute_ms, co_mac FROM probes)
+SELECT a.co_mac AS mac_a, b.co_mac AS mac_b, count(*) AS n_slots
+FROM slots a JOIN slots b ON a.id_counter = b.id_counter AND a.minute_ms = b.minute_ms
+WHERE a.co_mac < b.co_mac
+GROUP BY 1, 2 HAVING count(*) >= 10"""
