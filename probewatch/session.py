@@ -92,3 +92,29 @@ def local_path(path: str) -> str:
 def ensure_local_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``probewatch`` importable in executors' Python workers (once per application).
+
+    Python UDFs are pickled by reference to this package; a cluster normally
+    installs it on every node, and this zips the package and adds it with
+    ``addPyFile`` for sessions where that is not the case.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="probewatch-pkg-"), "probewatch.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
