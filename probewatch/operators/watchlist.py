@@ -46,13 +46,25 @@ def address_substrings(mac: F.Column, lengths: list[int], max_len: int = ADDRESS
     return F.array_distinct(subs)
 
 
-def match_devices(devices: DataFrame, watchlist: DataFrame) -> DataFrame:
+class PreparedWatchlist:
+    """A watch list with its pattern lengths and broadcast decision worked out once.
+
+    Streaming jobs match every micro-batch against the same list; preparing it
+    once saves two small jobs per batch.
+    """
+
+    def __init__(self, watchlist: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS):
+        entries = watchlist.select("priority", "mac_pattern", "person")
+        self.lengths = pattern_lengths(entries)
+        self.entries = bounded_broadcast(entries, max_broadcast_rows)
+
+
+def match_devices(devices: DataFrame, watchlist: DataFrame | PreparedWatchlist) -> DataFrame:
     """(co_mac, person, priority) for every address matched by some entry."""
-    entries = watchlist.select("priority", "mac_pattern", "person")
-    lengths = pattern_lengths(entries)
-    cut = devices.select("co_mac", F.explode(address_substrings(F.col("co_mac"), lengths))
+    prepared = watchlist if isinstance(watchlist, PreparedWatchlist) else PreparedWatchlist(watchlist)
+    cut = devices.select("co_mac", F.explode(address_substrings(F.col("co_mac"), prepared.lengths))
                          .alias("mac_pattern"))
-    matched = cut.join(bounded_broadcast(entries, BROADCAST_MAX_ROWS), "mac_pattern")
+    matched = cut.join(prepared.entries, "mac_pattern")
     win = F.min(F.struct("priority", "person"))
     return (matched.groupBy("co_mac").agg(win.alias("w"))
             .select("co_mac", F.col("w.person").alias("person"),

@@ -68,8 +68,15 @@ class SnapshotState:
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self._saved: list[int] | None = None
 
     def _batches(self) -> list[int]:
+        """Completed snapshots; listed from storage once, then kept up to date in memory."""
+        if self._saved is None:
+            self._saved = self._list()
+        return self._saved
+
+    def _list(self) -> list[int]:
         prefix = "batch_no="
         return sorted(int(d[len(prefix):]) for d in list_dirs(self.spark, self.root)
                       if d.startswith(prefix) and
@@ -86,3 +93,7 @@ class SnapshotState:
         """Write the state after ``batch_no`` (replacing an earlier attempt's snapshot)."""
         (state.select(*[f.name for f in self.schema.fields])
          .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/batch_no={batch_no}"))
+        saved = self._batches()
+        if batch_no not in saved:
+            saved.append(batch_no)
+            saved.sort()

@@ -10,7 +10,7 @@ batch's earliest sighting of a person with the person's stored state.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,14 +41,14 @@ QUARANTINE_SCHEMA = T.StructType([T.StructField("source", T.StringType()),
 @dataclass
 class AlarmSettings:
     """The arrival rule and where its alerts go."""
-    watchlist: DataFrame
+    watchlist: DataFrame | watchlist.PreparedWatchlist
     gap_ms: int = alerts.ARRIVAL_GAP_MS
     seed_ms: int = alerts.SEED_MS
     sender: str | None = None
     recipients: list[str] = field(default_factory=list)
 
 
-def person_minima(probes: DataFrame, watch: DataFrame) -> DataFrame:
+def person_minima(probes: DataFrame, watch) -> DataFrame:
     """(person, t): each watched person's earliest sighting among ``probes``.
 
     Probes are first reduced to one row per device (map-side combined), so the
@@ -106,6 +106,8 @@ def monitor_batch_function(spark: SparkSession, out: str, checkpoint: str,
                            quarantine: bool = False):
     """The ``foreachBatch`` function over landed lines (upload_id, file, value)."""
     state = common.SnapshotState(spark, f"{checkpoint}/presence_state", STATE_SCHEMA)
+    if settings is not None:
+        settings = replace(settings, watchlist=watchlist.PreparedWatchlist(settings.watchlist))
 
     def process(lines: DataFrame, batch_no: int) -> None:
         lines = lines.persist()

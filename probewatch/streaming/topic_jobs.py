@@ -7,13 +7,15 @@ those that cannot become probes go to a quarantine table with their reason.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from probewatch.functions import probe_line as pl
-from probewatch.operators import rollups
+from probewatch.operators import rollups, watchlist
 from probewatch.sources import series_store, topics
 from probewatch.streaming import common, monitor
 
@@ -45,6 +47,8 @@ def topic_monitor_function(spark: SparkSession, out: str, checkpoint: str,
                            topic_names: str = topics.PROBE_TOPICS):
     """``foreachBatch`` over topic records: quarantine, per-batch rollup, alarm."""
     state = common.SnapshotState(spark, f"{checkpoint}/presence_state", monitor.STATE_SCHEMA)
+    if settings is not None:
+        settings = replace(settings, watchlist=watchlist.PreparedWatchlist(settings.watchlist))
 
     def process(records: DataFrame, batch_no: int) -> None:
         classified = topics.classify_records(records, topic_names).persist()
