@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probewatch.operators import alerts, copresence, devices, rollups, visits, watchlist
+from probewatch.operators import (alerts, behaviour, copresence, devices, forecast, linking,
+                                  rollups, visits, watchlist)
 from probewatch.plans.capture import probes, track_seconds
 from probewatch.session import work_path
 from probewatch.sources import tables
@@ -132,3 +133,16 @@ def co_presence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def co_presence_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copresence.co_presence_groups(copresence.slots(probes(spark, tables_dir)))
+
+
+def occupancy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-hour distinct devices per sensor: seasonal forecasts for every hour and the next."""
+    return forecast.forecast_next_hour(forecast.hourly_occupancy(probes(spark, tables_dir)))
+
+
+def device_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.behaviour_clusters(device_visits(spark, tables_dir))
+
+
+def randomized_address_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return linking.randomized_address_groups(probes(spark, tables_dir))
