@@ -15,6 +15,7 @@ labels are checkpointed to the shared checkpoint folder to cut the lineage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,11 @@ def co_presence_pairs(slot_rows: DataFrame, min_slots: int = MIN_SHARED_SLOTS) -
 
 
 def hub_addresses(slot_rows: DataFrame, share: float = HUB_SHARE) -> DataFrame:
-    """Addresses present in more than ``share`` of all slots (they would join everything)."""
+    """Addresses present in more than ``share`` of all slots (they would join everything).
+
+    There are fewer than ``1 / share`` of them (each holds more than that share
+    of the slots), which bounds the table that is broadcast to drop them.
+    """
     total_slots = slot_rows.select("id_counter", "minute_ms").distinct().count()
     return (slot_rows.groupBy("co_mac").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > F.lit(share * total_slots))
@@ -87,12 +92,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
 def co_presence_groups(slot_rows: DataFrame, min_slots: int = MIN_SHARED_SLOTS,
                        hub_share: float = HUB_SHARE) -> DataFrame:
-    """Addresses in components of at least two, with the component's smallest address and size."""
+    """Addresses in components of at least two, with the component's smallest address and size.
+
+    The slot rows feed both the hub count and the pairs, so they are kept for
+    the duration of the call; the components are checkpointed, and the result
+    no longer depends on them.
+    """
+    slot_rows = slot_rows.persist(StorageLevel.MEMORY_AND_DISK)
     hubs = hub_addresses(slot_rows, hub_share)
-    pairs = (co_presence_pairs(slot_rows, min_slots)
-             .join(hubs.withColumnRenamed("co_mac", "mac_a"), "mac_a", "left_anti")
-             .join(hubs.withColumnRenamed("co_mac", "mac_b"), "mac_b", "left_anti"))
+    # Pairs with a hub are dropped anyway; removing hubs first spares their pairs.
+    pairs = co_presence_pairs(slot_rows.join(F.broadcast(hubs), "co_mac", "left_anti"), min_slots)
     labels = connected_components(pairs, "mac_a", "mac_b")
+    slot_rows.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .where(F.col("group_size") >= 2)
