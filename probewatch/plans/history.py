@@ -49,13 +49,15 @@ def build_track_history(capture: DataFrame, records: DataFrame, table: str,
     """Write the day-partitioned per-second history; return it as written.
 
     Days present in the inputs are replaced (dynamic partition overwrite);
-    other days of an existing table stay. Invalid lines go to ``quarantine``.
+    other days of an existing table stay. Invalid lines go to ``quarantine``,
+    partitioned by source and reason, whose partitions a rerun replaces.
     """
     lines = history_lines(capture, records)
     classified = lines.withColumn("reason", pl.reject_reason(F.col("value")))
     if quarantine:
         (classified.where(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(quarantine))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source", "reason").parquet(quarantine))
     probes = classified.where(F.col("reason").isNull()).select(*pl.probe_fields(F.col("value")))
     history = (rollups.track_points(rollups.track_seconds(probes))
                .withColumn("day", utc_day(F.col("time")))
