@@ -82,3 +82,17 @@ def test_micro_batch_state_rewinds_on_late_rows(spark):
         alerted += [(r.ts_timestamp - T0) // 1000 for r in arrivals.collect()]
         state = spark.createDataFrame(state.collect(), monitor.STATE_SCHEMA)
     assert alerted == [0, 2401, 3602, 3620]
+
+
+def test_outbox_append_is_idempotent(spark, tmp_path):
+    arrivals = spark.createDataFrame([("resident_a", T0, alerts.SEED_MS)],
+                                     "person string, ts_timestamp bigint, previous_ts bigint")
+    messages = alerts.alert_messages(arrivals, "monitor@example.org",
+                                     ["a@example.org", "b@example.org", "a@example.org"])
+    rows = alerts.outbox_rows(messages)
+    path = str(tmp_path / "outbox")
+    alerts.append_to_outbox(rows, path)
+    alerts.append_to_outbox(rows, path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 3
+    assert sorted(r.recipient for r in stored.collect()) == ["a@example.org", "a@example.org", "b@example.org"]
