@@ -62,3 +62,18 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
     return (known.groupBy("id_counter", "method")
             .agg(F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
                  F.count(F.lit(1)).alias("n_hours")))
+
+
+def weekly_profile(hourly: DataFrame) -> DataFrame:
+    """Mean and peak distinct devices per sensor, ISO weekday (1 = Monday) and UTC hour.
+
+    Silent hours inside a sensor's active span count as zero, so the mean is
+    over every such hour of that weekday and hour. 1970-01-01 was a Thursday.
+    """
+    days = F.floor(F.col("hour_ms") / F.lit(86_400_000)).cast("bigint")
+    weekday = (F.pmod(days + F.lit(3), F.lit(7)) + F.lit(1)).cast("int")
+    hour = F.floor(F.pmod(F.col("hour_ms"), F.lit(86_400_000)) / F.lit(HOUR_MS)).cast("int")
+    return (hourly.groupBy("id_counter", weekday.alias("weekday"), hour.alias("hour"))
+            .agg(F.avg("n_devices").alias("mean_devices"),
+                 F.max("n_devices").alias("max_devices"),
+                 F.count(F.lit(1)).alias("n_hours")))

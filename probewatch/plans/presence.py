@@ -146,3 +146,8 @@ def device_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def randomized_address_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linking.randomized_address_groups(probes(spark, tables_dir))
+
+
+def weekly_occupancy_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, weekday and hour: mean and peak distinct devices, for dashboard heatmaps."""
+    return forecast.weekly_profile(forecast.hourly_occupancy(probes(spark, tables_dir)))

@@ -235,3 +235,16 @@ SELECT a.co_mac AS mac_a, b.co_mac AS mac_b, count(*) AS n_slots
 FROM slots a JOIN slots b ON a.id_counter = b.id_counter AND a.minute_ms = b.minute_ms
 WHERE a.co_mac < b.co_mac
 GROUP BY 1, 2 HAVING count(*) >= 10"""
+
+WEEKLY_OCCUPANCY_PROFILE_SQL = f"""
+WITH {CLASSIFIED_LINES_CTE},
+counts AS (SELECT id_counter, ts_timestamp - ts_timestamp % 3600000 AS hour_ms,
+                  count(DISTINCT co_mac) AS n FROM probes GROUP BY 1, 2),
+spans AS (SELECT id_counter, min(hour_ms) AS lo, max(hour_ms) AS hi FROM counts GROUP BY 1),
+grid AS (SELECT id_counter, unnest(generate_series(lo, hi, 3600000)) AS hour_ms FROM spans),
+dense AS (SELECT g.id_counter, g.hour_ms, coalesce(c.n, 0) AS n
+          FROM grid g LEFT JOIN counts c ON c.id_counter = g.id_counter AND c.hour_ms = g.hour_ms)
+SELECT id_counter, CAST((hour_ms // 86400000 + 3) % 7 + 1 AS INTEGER) AS weekday,
+       CAST((hour_ms % 86400000) // 3600000 AS INTEGER) AS hour,
+       avg(n) AS mean_devices, max(n) AS max_devices, count(*) AS n_hours
+FROM dense GROUP BY 1, 2, 3"""

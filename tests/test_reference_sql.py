@@ -63,6 +63,8 @@ PAIRS = {
     "alert_outbox": (presence.alert_outbox, presence_sql.ALERT_OUTBOX_SQL),
     "watchlist_validation": (presence.watchlist_validation, presence_sql.WATCHLIST_VALIDATION_SQL),
     "co_presence_pairs": (presence.co_presence_pairs, presence_sql.CO_PRESENCE_PAIRS_SQL),
+    "weekly_occupancy_profile": (presence.weekly_occupancy_profile,
+                                 presence_sql.WEEKLY_OCCUPANCY_PROFILE_SQL),
     "topic_sink": (topics.topic_sink, topics_sql.TOPIC_SINK_SQL),
     "route_by_key_suffix": (topics.route_by_key_suffix, topics_sql.ROUTE_BY_KEY_SUFFIX_SQL),
     "topic_retry_duplicates": (topics.topic_retry_duplicates, topics_sql.TOPIC_RETRY_DUPLICATES_SQL),
