@@ -125,7 +125,7 @@ def read_occupancy(spark: SparkSession, out: str) -> DataFrame:
 
 
 def device_visits_stream(records: DataFrame, out: str, checkpoint: str,
-                         gap: str = "20 minutes", lateness: str = "1 hour",
+                         gap: str = "20 minutes", lateness: str = "12 hours",
                          available_now: bool = False) -> StreamingQuery:
     """Live visits: per-device session windows closed after ``gap`` without a sighting.
 
