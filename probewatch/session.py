@@ -26,12 +26,16 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Let adaptive execution size shuffle partitions by bytes, not by count.
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.ui.enabled": "false",
 }
 
+# On a shared cluster, size coalesced shuffle partitions by bytes rather than
+# keeping one per core (many tiny tasks); on one machine parallelism wins.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
+
 
 def get_session(master: str | None = None, app_name: str = "probewatch",
                 shuffle_partitions: int | None = None,
@@ -48,6 +52,10 @@ def get_session(master: str | None = None, app_name: str = "probewatch",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if not _is_local(spark):
+        for key, value in CLUSTER_CONF.items():
+            if key not in (conf or {}):
+                spark.conf.set(key, value)
     return spark
 
 
