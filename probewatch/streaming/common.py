@@ -97,3 +97,25 @@ class SnapshotState:
         if batch_no not in saved:
             saved.append(batch_no)
             saved.sort()
+
+
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("batch_no", T.LongType()),
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("input_rows", T.LongType()),
+    T.StructField("phase", T.StringType()),
+    T.StructField("duration_ms", T.LongType()),
+])
+
+
+def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """The query's recent progress reports as rows: one per batch and timed phase.
+
+    Spark keeps the last reports of a query on the driver
+    (``spark.sql.streaming.numRecentProgressUpdates``), so this table is small;
+    appending it after each run keeps a timing history of, for example, the
+    upload job.
+    """
+    rows = [(p.batchId, p.timestamp, p.numInputRows, phase, int(ms))
+            for p in query.recentProgress for phase, ms in (p.durationMs or {}).items()]
+    return spark.createDataFrame(rows, PROGRESS_SCHEMA)
