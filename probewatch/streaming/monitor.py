@@ -109,8 +109,12 @@ def monitor_batch_function(spark: SparkSession, out: str, checkpoint: str,
     if settings is not None:
         settings = replace(settings, watchlist=watchlist.PreparedWatchlist(settings.watchlist))
 
+    consumers = sum([store is not None, settings is not None, quarantine])
+
     def process(lines: DataFrame, batch_no: int) -> None:
-        lines = lines.persist()
+        # Decoding a landed file is the costly step; keep it only when reused.
+        if consumers > 1:
+            lines = lines.persist()
         probes = ingest.parse_probes(lines, carry=())
         if store is not None:
             points = rollups.track_points(rollups.track_seconds(probes))
@@ -119,7 +123,8 @@ def monitor_batch_function(spark: SparkSession, out: str, checkpoint: str,
             run_alarm(probes, batch_no, settings, state, out)
         if quarantine:
             common.write_batch_output(quarantine_rows(lines), f"{out}/quarantine", batch_no)
-        lines.unpersist()
+        if consumers > 1:
+            lines.unpersist()
 
     return process
 
