@@ -35,9 +35,17 @@ def slots(probes: DataFrame) -> DataFrame:
 
 
 def co_presence_pairs(slot_rows: DataFrame, min_slots: int = MIN_SHARED_SLOTS) -> DataFrame:
-    """Unordered address pairs (mac_a < mac_b) sharing at least ``min_slots`` slots."""
-    a = slot_rows.select("id_counter", "minute_ms", F.col("co_mac").alias("mac_a"))
-    b = slot_rows.select("id_counter", "minute_ms", F.col("co_mac").alias("mac_b"))
+    """Unordered address pairs (mac_a < mac_b) sharing at least ``min_slots`` slots.
+
+    An address heard in fewer than ``min_slots`` slots cannot share that many
+    with anyone, so it is dropped before the self-join; most passing devices
+    are, which leaves far fewer pairs to form. The result is unchanged.
+    """
+    eligible = (slot_rows.groupBy("co_mac").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= min_slots).select("co_mac"))
+    kept = slot_rows.join(eligible, "co_mac", "left_semi")
+    a = kept.select("id_counter", "minute_ms", F.col("co_mac").alias("mac_a"))
+    b = kept.select("id_counter", "minute_ms", F.col("co_mac").alias("mac_b"))
     return (a.join(b, ["id_counter", "minute_ms"])
             .where(F.col("mac_a") < F.col("mac_b"))
             .groupBy("mac_a", "mac_b")
