@@ -62,3 +62,19 @@ def test_store_rewrites_compacts_and_scans(spark):
     scanned = series_store.scan(spark, store, "track_seconds", 11 * day, 12 * day, unit="s")
     assert sorted((r.batch_no, r.time) for r in scanned.collect()) == [
         (0, 11 * 86_400), (1, 11 * 86_400 + 5)]
+
+
+def test_late_batch_for_a_compacted_day_is_read_once(spark):
+    store = tempfile.mkdtemp(prefix="store-")
+    day = 86_400_000
+    series_store.write_batch(points(spark, [(1, "A", 10 * day, -50, 1)]), store, "track_seconds", 0)
+    series_store.write_batch(points(spark, [(1, "B", 12 * day, -50, 1)]), store, "track_seconds", 1)
+    series_store.compact_closed_days(spark, store)
+    series_store.write_batch(points(spark, [(2, "C", 10 * day + 5, -40, 2)]), store, "track_seconds", 2)
+
+    def stored():
+        return sorted((r.batch_no, r.co_mac) for r in series_store.read_store(spark, store).collect())
+
+    assert stored() == [(0, "A"), (1, "B"), (2, "C")]
+    series_store.compact_closed_days(spark, store)
+    assert stored() == [(0, "A"), (1, "B"), (2, "C")]
