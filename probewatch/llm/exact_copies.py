@@ -93,7 +93,8 @@ def find_copies(documents: DataFrame) -> DataFrame:
 def drop_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one row for each distinct text, the one with the largest id."""
     found = find_copies(documents).where("kept").select("keep_id", "text_sha256")
-    text = F.sha2(F.coalesce("text", F.lit("")), 256)
-    same = documents["doc_id"].eqNullSafe(found["keep_id"]) & (text == found["text_sha256"])
-    kept = documents.withColumn("_digest", text).join(found, same, "left_semi")
-    return kept.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    rows = documents.select(F.struct("*").alias("document"), "doc_id",
+                            F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    same = rows["doc_id"].eqNullSafe(found["keep_id"]) & (rows["digest"] == found["text_sha256"])
+    return (rows.join(found, same, "left_semi").dropDuplicates(["doc_id", "digest"])
+            .select("document.*"))

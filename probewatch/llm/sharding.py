@@ -18,29 +18,30 @@ HASH_BITS = 60
 
 
 def _with_hash(documents: DataFrame) -> DataFrame:
-    """Adds ``_hash`` (60 bits of id and text, so that repeated ids also spread) and ``_bytes``."""
-    return documents.withColumns({
-        "_hash": F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS),
-        "_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")})
+    """Whole rows with 60 bits of a hash of id and text (so that repeated ids also spread)."""
+    return documents.select(
+        F.struct("*").alias("document"),
+        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS).alias("hash"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
 
 
 def _prefix(depth: int) -> Column:
-    return F.shiftright("_hash", HASH_BITS - depth)
+    return F.shiftright("hash", HASH_BITS - depth)
 
 
 def shard_directory(rows: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
-    """The shards for rows of (``_hash``, ``_bytes``): ``depth``, ``prefix``, bytes and rows.
+    """The shards for rows of (``hash``, ``n_bytes``): ``depth``, ``prefix``, bytes and rows.
 
     A shard stays over the limit only if all its rows share one hash, as a single
     document larger than the limit does.
     """
-    total = rows.agg(F.sum("_bytes")).first()[0] or 0
+    total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     depth = max(0, (total // limit).bit_length() - 1)
     shards = None
     while True:
         sums = stored(rows.groupBy(_prefix(depth).alias("prefix"))
-                      .agg(F.sum("_bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"),
-                           (F.min("_hash") == F.max("_hash")).alias("one_hash")), "shard-sizes")
+                      .agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"),
+                           (F.min("hash") == F.max("hash")).alias("one_hash")), "shard-sizes")
         fits = (F.col("shard_bytes") <= limit) | F.col("one_hash")
         ready = sums.where(fits).select(F.lit(depth).alias("depth"), "prefix", "shard_bytes",
                                         "shard_rows")
@@ -58,9 +59,11 @@ def assign_shards(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
     ``shard`` is the letter b and the bits that its rows' hashes start with. Null
     texts count as no bytes. Rows equal in id and text always share a shard.
+    Columns that already have one of the three names are replaced.
     """
+    documents = documents.drop("shard", "shard_bytes", "shard_rows")
     hashed = _with_hash(documents)
-    shards = stored(shard_directory(stored(hashed.select("_hash", "_bytes"), "row-sizes"), limit),
+    shards = stored(shard_directory(stored(hashed.select("hash", "n_bytes"), "row-sizes"), limit),
                     "shards")
     depths = [row.depth for row in shards.select("depth").distinct().collect()]
     if not depths:
@@ -68,12 +71,12 @@ def assign_shards(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
                                 F.lit(0).cast("long").alias("shard_rows"))
     name = F.concat(F.lit("b"), F.when(F.col("depth") > 0, F.expr("lpad(bin(prefix), depth, '0')"))
                     .otherwise(""))
-    shards = shards.select(F.struct("depth", "prefix").alias("_bucket"), name.alias("shard"),
+    shards = shards.select(F.struct("depth", "prefix").alias("bucket"), name.alias("shard"),
                            "shard_bytes", "shard_rows")
     # One row per depth in use; exactly one of them names a shard.
     buckets = F.array(*(F.struct(F.lit(d).alias("depth"), _prefix(d).alias("prefix")) for d in depths))
-    return (hashed.withColumn("_bucket", F.explode(buckets)).join(shards, "_bucket")
-            .drop("_bucket", "_hash", "_bytes"))
+    return (hashed.withColumn("bucket", F.explode(buckets)).join(shards, "bucket")
+            .select("document.*", "shard", "shard_bytes", "shard_rows"))
 
 
 def write_shards(documents: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
