@@ -17,7 +17,8 @@ The join finds every link's component without comparing all pairs:
    of the others, is the hub. Each text is compared with the hub it shares most
    keys with. That joins large groups of near copies without forming their pairs.
 5. What is left is compared pair by pair: texts of different components that
-   share a key and may still be linked. Every link is in some list, so none is lost.
+   share enough keys and may still be linked. Every link is in some list, so none
+   is lost. Distances to a common hub rule out more pairs, by the triangle inequality.
 
 Texts with equal sets are grouped by digest before all that.
 """
@@ -41,9 +42,13 @@ COMMON_TEXTS = 8
 MAX_COMMON = 1 << 20
 COUNT_CHUNK = 1 << 22
 MAX_BROADCAST_IDS = 4_000_000
+# Fronts are so much longer than one shared shingle needs. Linked texts then share
+# SPARE + 1 keys, which texts that have only a passage in common seldom do.
+SPARE = 3
+SPARE_SIZE = 16
 
 SET_SCHEMA = "doc_id long, n_shingles long, set_sum long, set_mix long, shingle long, texts long"
-KEY_SCHEMA = "key long, doc_id long, size int, rest int, common boolean"
+KEY_SCHEMA = "key long, doc_id long, size int, rest int, need int, common boolean"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -123,10 +128,13 @@ def _required(sizes: np.ndarray) -> np.ndarray:
 
 
 def _index_keys(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, common: np.ndarray,
-                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Index keys of a block's sets: text, key, shingles from the key on, whether it is a pair.
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Index keys of a block's sets: text, key, rest, whether it is a pair; and each text's need.
 
-    For a pair of common shingles all common ones count, as no rare one is shared.
+    The rest is how many shared shingles can lie behind the key, less ``SPARE``; for
+    pairs these are all common ones, as no rare one is shared. The need is how many
+    keys a linked text has in common: one if there are common shingles in front,
+    else ``SPARE`` more, and 0 for sets too small to tell.
     """
     if len(common):
         at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
@@ -136,7 +144,8 @@ def _index_keys(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, common:
     else:
         often = np.zeros(len(hashes), bool)
     place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    front = place <= (sizes - _required(sizes))[text]
+    large = sizes >= SPARE_SIZE
+    front = place <= (sizes - _required(sizes) + SPARE * large)[text]
     single = front & ~often
     texts, keys, rest = [text[single]], [hashes[single]], [(sizes[text] - place)[single]]
     n_common = np.bincount(text[often], minlength=len(sizes))
@@ -144,6 +153,7 @@ def _index_keys(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, common:
     # Texts with a common shingle in front, once for each size class of the larger set.
     open_text = np.zeros(len(sizes), bool)
     open_text[text[front & often]] = True
+    need = np.where(open_text, 1, SPARE + 1) * large
     level = np.frexp(sizes.astype(float))[1]  # 2 ** (level - 1) <= size < 2 ** level
     for step in (0, 1):
         ready = open_text & (sizes > 1)
@@ -162,12 +172,12 @@ def _index_keys(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, common:
             if not len(pair):
                 break
             texts.append(t[pair])
-            rest.append(n_common[t[pair]])
+            rest.append(n_common[t[pair]] - SPARE)
             keys.append(mix(mix(h[pair]) + h[pair + gap] + (level[t[pair]] + step).astype(np.uint64)))
             gap += 1
     pairs = np.ones(sum(map(len, keys)), bool)
     pairs[:len(keys[0])] = False
-    return np.concatenate(texts), np.concatenate(keys), np.concatenate(rest), pairs
+    return np.concatenate(texts), np.concatenate(keys), np.concatenate(rest), pairs, need
 
 
 def _shared_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
@@ -181,10 +191,11 @@ def _shared_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
             for first, text, hashes, sizes in shingle_sets(batch.column("text")):
                 new = _first_of_equals(*_digests(text, hashes, sizes), known)
                 here = new[text]
-                owner, keys, rest, pair = _index_keys(text[here], hashes[here], sizes * new, frequent.value)
+                owner, keys, rest, pair, need = _index_keys(text[here], hashes[here], sizes * new, frequent.value)
                 yield pa.record_batch({"key": keys.view(np.int64), "doc_id": ids[first + owner],
                                        "size": sizes[owner].astype(np.int32),
-                                       "rest": rest.astype(np.int32), "common": pair})
+                                       "rest": rest.astype(np.int32),
+                                       "need": need[owner].astype(np.int32), "common": pair})
 
     keys = documents.select("doc_id", "text").mapInArrow(index, KEY_SCHEMA)
     # Lists of rare shingles are short, so one task can count each. Keys made of common
@@ -218,8 +229,9 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 # What two sets must share to be linked, against what can lie behind a common key.
-MAY_LINK = f"{{}}rest * {100 + THRESHOLD_PERCENT} >= {THRESHOLD_PERCENT} * (a.size + b.size)"
+MAY_LINK = f"({{}}rest + {SPARE}) * {100 + THRESHOLD_PERCENT} >= {THRESHOLD_PERCENT} * (a.size + b.size)"
 POSSIBLE = f"{MAY_LINK.format('a.')} and {MAY_LINK.format('b.')}"
+ENOUGH = "if(least(a.need, b.need) = 0, 1, greatest(a.need, b.need))"
 LINKED = f"100 * shared >= {THRESHOLD_PERCENT} * joined"
 
 
@@ -258,33 +270,41 @@ def similar_texts(documents: DataFrame) -> DataFrame:
                .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
                .agg(F.count("*").alias("n"))
                .groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")))
-    links = stored(links.union(_compare(nearest, texts).where(LINKED).select("a", "b")), "links")
+    by_hub = stored(_compare(nearest, texts), "hub-distances")
+    links = stored(links.union(by_hub.where(LINKED).select("a", "b")), "links")
     labels = connected_components(links, "a", "b")
 
-    more = stored(_compare(_open_pairs(keys, labels), texts).where(LINKED).select("a", "b"), "late-links")
+    more = stored(_compare(_open_pairs(keys, labels, by_hub), texts).where(LINKED).select("a", "b"), "late-links")
     if not more.isEmpty():
         labels = connected_components(links.union(more), "a", "b")
     return (sets.select("doc_id", "n_shingles").join(labels, sets["doc_id"] == labels["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")))
 
 
-def _open_pairs(keys: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that share a key, may be linked and are in different components so far.
+def _open_pairs(keys: DataFrame, labels: DataFrame, by_hub: DataFrame) -> DataFrame:
+    """Pairs that share keys, may be linked and are in different components so far.
 
     One text of each such pair is outside the largest component of the key's list,
     so only those texts are paired with the list, not the list with itself.
     """
+    far = by_hub.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"),
+                        F.expr("1 - shared / joined").alias("far"))
     named = (keys.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .withColumn("label", F.coalesce("label", "doc_id")))
+             .withColumn("label", F.coalesce("label", "doc_id")).join(far, "doc_id", "left"))
     largest = (named.groupBy("key", "label").agg(F.count("*").alias("n"))
                .groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("largest"),
                                    F.count("*").alias("components")).where("components > 1"))
     mixed = stored(named.join(largest.drop("components"), "key"), "mixed-lists")
     outside = mixed.where("label != largest")
     once = "(b.label = b.largest or a.doc_id < b.doc_id)"
+    # Linked texts are at most this far apart, and so are their distances to any third.
+    reach = (100 - THRESHOLD_PERCENT) / 100 + 1e-9
+    near = f"not coalesce(a.hub = b.hub and abs(a.far - b.far) > {reach}, false)"
     return (outside.alias("a").join(mixed.alias("b"), F.expr(
-        f"a.key = b.key and a.label != b.label and {once} and {POSSIBLE}"))
-            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
+        f"a.key = b.key and a.label != b.label and {once} and {POSSIBLE} and {near}"))
+            .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+            .agg(F.count("*").alias("n"), F.max(F.expr(ENOUGH)).alias("enough"))
+            .where("n >= enough").select("a", "b"))
 
 
 def drop_similar(documents: DataFrame) -> DataFrame:
