@@ -12,7 +12,7 @@ stored capture lines, landed gzip files and topic records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Years the capture format accepts.
@@ -40,6 +40,16 @@ def valid_line_pattern(years: str = DEFAULT_YEARS) -> str:
 
 
 VALID_LINE_PATTERN = valid_line_pattern()
+# Session setting with the years to accept, as a regex for exactly four digits.
+YEARS_CONF = "spark.probewatch.years"
+
+
+def session_pattern() -> str:
+    """The pattern for the years that the active session accepts."""
+    session = SparkSession.getActiveSession()
+    years = session.conf.get(YEARS_CONF, None) if session else None
+    return valid_line_pattern(years or DEFAULT_YEARS)
+
 
 # Reasons a line does not become a probe, in the order they are checked.
 BAD_FORMAT = "bad_format"
@@ -48,9 +58,9 @@ BAD_RSSI = "bad_rssi"
 REASONS = (BAD_FORMAT, BAD_TIMESTAMP, BAD_RSSI)
 
 
-def is_valid_line(value: Column, pattern: str = VALID_LINE_PATTERN) -> Column:
-    """True when the whole line matches the probe pattern; false for null."""
-    return F.coalesce(value.rlike(pattern), F.lit(False))
+def is_valid_line(value: Column, pattern: str | None = None) -> Column:
+    """True when the whole line matches ``pattern`` (else the session's); false for null."""
+    return F.coalesce(value.rlike(pattern or session_pattern()), F.lit(False))
 
 
 # 1-based (position, length) of the fields that have a fixed place in every line
@@ -116,7 +126,7 @@ def capture_millis(value: Column) -> Column:
     return F.when(calendar_time_exists(*fields), _epoch_millis(*fields))
 
 
-def reject_reason(value: Column, pattern: str = VALID_LINE_PATTERN) -> Column:
+def reject_reason(value: Column, pattern: str | None = None) -> Column:
     """Why a line cannot become a probe, or null when it can.
 
     ``bad_format``: the line does not match the pattern. ``bad_timestamp``: the

@@ -17,25 +17,25 @@ LATE_AFTER_MS = 600_000
 
 
 def classify_lines(lines: DataFrame, value: str = "value",
-                   pattern: str = pl.VALID_LINE_PATTERN) -> DataFrame:
+                   pattern: str | None = None) -> DataFrame:
     """Add ``reason``: why a line cannot become a probe, null when it can."""
     return lines.withColumn("reason", pl.reject_reason(F.col(value), pattern))
 
 
 def valid_lines(lines: DataFrame, value: str = "value",
-                pattern: str = pl.VALID_LINE_PATTERN) -> DataFrame:
+                pattern: str | None = None) -> DataFrame:
     """Lines whose whole text matches the probe pattern; repeats stay."""
     return lines.where(pl.is_valid_line(F.col(value), pattern))
 
 
 def rejected_lines(lines: DataFrame, value: str = "value",
-                   pattern: str = pl.VALID_LINE_PATTERN) -> DataFrame:
+                   pattern: str | None = None) -> DataFrame:
     """Quarantine: every line that does not become a probe, with its reason."""
     return classify_lines(lines, value, pattern).where(F.col("reason").isNotNull())
 
 
 def parse_probes(lines: DataFrame, carry: tuple[str, ...] = ("file", "line_no"),
-                 value: str = "value", pattern: str = pl.VALID_LINE_PATTERN) -> DataFrame:
+                 value: str = "value", pattern: str | None = None) -> DataFrame:
     """The probes table: one typed row per line that passes every check.
 
     ``carry`` names input columns kept in front of the parsed ones (by default

@@ -45,19 +45,20 @@ def history_lines(capture: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def build_track_history(capture: DataFrame, records: DataFrame, table: str,
-                        quarantine: str | None = None) -> DataFrame:
+                        quarantine: str | None = None, batch: str = "all") -> DataFrame:
     """Write the day-partitioned per-second history; return it as written.
 
     Days present in the inputs are replaced (dynamic partition overwrite);
-    other days of an existing table stay. Invalid lines go to ``quarantine``,
-    partitioned by source and reason, whose partitions a rerun replaces.
+    other days of an existing table stay. Invalid lines go to ``quarantine`` with
+    source and reason, partitioned by ``batch``, the caller's name for this input:
+    running a batch again replaces its rejects and leaves those of others.
     """
     lines = history_lines(capture, records)
     classified = lines.withColumn("reason", pl.reject_reason(F.col("value")))
     if quarantine:
-        (classified.where(F.col("reason").isNotNull())
+        (classified.where(F.col("reason").isNotNull()).withColumn("batch", F.lit(batch))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source", "reason").parquet(quarantine))
+         .partitionBy("batch").parquet(quarantine))
     probes = classified.where(F.col("reason").isNull()).select(*pl.probe_fields(F.col("value")))
     history = (rollups.track_points(rollups.track_seconds(probes))
                .withColumn("day", utc_day(F.col("time")))

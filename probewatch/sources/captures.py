@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from probewatch.session import ship_package
 
 GZIP_GLOB = "*.gz"
+GZIP_STEP = 1 << 16
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE = T.StructType([
@@ -53,6 +54,17 @@ def relative_path(file_uri: Column, root: str) -> Column:
     return F.when(rel.contains("%"), decoded).otherwise(rel)
 
 
+def _until_fault(decoder, step: bytes) -> bytes:
+    """What a damaged step holds before its fault; a failed call returns none of it."""
+    out = []
+    try:
+        for i in range(len(step)):
+            out.append(decoder.decompress(step[i:i + 1]))
+    except zlib.error:
+        pass
+    return b"".join(out)
+
+
 def decode_gzip(content: bytes | None) -> tuple[list[str], str | None]:
     """(lines, fault) of one gzip file.
 
@@ -63,23 +75,23 @@ def decode_gzip(content: bytes | None) -> tuple[list[str], str | None]:
     """
     if content is None:
         return [], "unreadable"
-    data, out, fault = bytes(content), [], None
+    data, at, out, fault = bytes(content), 0, [], None
     decoder = zlib.decompressobj(16 + zlib.MAX_WBITS)
-    try:
-        while True:
-            out.append(decoder.decompress(data, 1 << 24))
-            if decoder.eof:
-                data = decoder.unused_data
-                if not data:
-                    break
-                decoder = zlib.decompressobj(16 + zlib.MAX_WBITS)
-            elif decoder.unconsumed_tail:
-                data = decoder.unconsumed_tail
-            else:
-                fault = "truncated"
-                break
-    except zlib.error as err:
-        fault = f"corrupt: {err}"
+    while not decoder.eof:
+        if at >= len(data):
+            fault = "truncated"
+            break
+        before = decoder.copy()
+        try:
+            out.append(decoder.decompress(data[at:at + GZIP_STEP]))
+        except zlib.error as err:
+            out.append(_until_fault(before, data[at:at + GZIP_STEP]))
+            fault = f"corrupt: {err}"
+            break
+        at += GZIP_STEP
+        if decoder.eof and (at < len(data) or decoder.unused_data):
+            at = min(at, len(data)) - len(decoder.unused_data)
+            decoder = zlib.decompressobj(16 + zlib.MAX_WBITS)
     text = b"".join(out)
     if not text:
         return [], fault

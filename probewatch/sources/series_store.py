@@ -17,6 +17,7 @@ is compacted, half-way through its rename, or not yet.
 from __future__ import annotations
 
 import datetime
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,18 @@ TRACK_POINT_FIELDS = [
     T.StructField("qt_rssi", T.IntegerType()),
     T.StructField("qt_tracks", T.LongType()),
 ]
+# When the batch was written (epoch ms); of two copies of a batch the newer one counts.
+WRITTEN = T.StructField("written", T.LongType())
+KEYS = ["series", "day", "batch_no"]
+ROWS_PER_FILE = 5_000_000
 BATCHES_SCHEMA = T.StructType(TRACK_POINT_FIELDS + [
+    WRITTEN,
     T.StructField("series", T.StringType()),
     T.StructField("day", T.DateType()),
     T.StructField("batch_no", T.LongType()),
 ])
 COMPACTED_SCHEMA = T.StructType(TRACK_POINT_FIELDS + [
+    WRITTEN,
     T.StructField("batch_no", T.LongType()),
     T.StructField("series", T.StringType()),
     T.StructField("day", T.DateType()),
@@ -56,32 +63,56 @@ def _compacted(store: str) -> str:
 def write_batch(points: DataFrame, store: str, series: str, batch_no: int) -> None:
     """Write one batch's points (id_counter, co_mac, time, qt_rssi, qt_tracks).
 
-    Replaces the batch's earlier files, if any; other batches are untouched.
+    Replaces all that was stored for the batch before; other batches are
+    untouched. A day that the batch no longer has gets one row without a time,
+    which takes the place of its old rows and which readers skip.
     An exception here fails the micro-batch, which Spark then retries or stops on.
     """
-    rows = points.select(
-        *[F.col(f.name).cast(f.dataType) for f in TRACK_POINT_FIELDS],
-        F.lit(series).alias("series"),
-        utc_day(F.col("time")).alias("day"),
-        F.lit(batch_no).cast("bigint").alias("batch_no"))
-    (rows.write.mode("overwrite")
+    spark = points.sparkSession
+    rows = points.select(*[F.col(f.name).cast(f.dataType) for f in TRACK_POINT_FIELDS],
+                         utc_day(F.col("time")).alias("day"))
+    if table_exists(spark, _batches(store)):
+        had = (_stored_batches(spark, store)
+               .where((F.col("series") == series) & (F.col("batch_no") == batch_no))
+               .select("day").distinct())
+        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in TRACK_POINT_FIELDS]
+        rows = rows.union(spark.createDataFrame(had.collect(), "day date").select(*blank, "day"))
+    (rows.withColumns({"written": F.lit(time.time_ns() // 1_000_000), "series": F.lit(series),
+                       "batch_no": F.lit(batch_no).cast("bigint")})
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("series", "day", "batch_no")
+     .partitionBy(*KEYS)
      .parquet(_batches(store)))
 
 
+def _stored_batches(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(BATCHES_SCHEMA).parquet(_batches(store))
+
+
+def _not_compacted(spark: SparkSession, store: str) -> DataFrame:
+    """Keys of the batch partitions that are newer than their compacted copy, or have none."""
+    def newest(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*KEYS).agg(F.max("written").alias(name))
+
+    batches = newest(_stored_batches(spark, store), "written")
+    if not table_exists(spark, _compacted(store)):
+        return batches.select(*KEYS)
+    compacted = newest(spark.read.schema(COMPACTED_SCHEMA).parquet(_compacted(store)), "folded")
+    return (batches.join(compacted, KEYS, "left")
+            .where(F.col("folded").isNull() | (F.col("folded") < F.col("written"))).select(*KEYS))
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """Every stored point once: series, day, batch_no and the point's columns."""
-    batches_path, compacted_path = _batches(store), _compacted(store)
-    if table_exists(spark, batches_path):
-        batches = spark.read.schema(BATCHES_SCHEMA).parquet(batches_path).select(*STORE_COLUMNS)
-    else:
-        batches = spark.createDataFrame([], BATCHES_SCHEMA).select(*STORE_COLUMNS)
-    if not table_exists(spark, compacted_path):
-        return batches
-    compacted = spark.read.schema(COMPACTED_SCHEMA).parquet(compacted_path).select(*STORE_COLUMNS)
-    folded = compacted.select("series", "day", "batch_no").distinct()
-    return compacted.unionByName(batches.join(folded, ["series", "day", "batch_no"], "left_anti"))
+    if not table_exists(spark, _batches(store)):
+        return spark.createDataFrame([], BATCHES_SCHEMA).select(*STORE_COLUMNS)
+    batches = _stored_batches(spark, store)
+    if table_exists(spark, _compacted(store)):
+        fresh = _not_compacted(spark, store)
+        compacted = spark.read.schema(COMPACTED_SCHEMA).parquet(_compacted(store))
+        batches = (batches.join(fresh, KEYS, "left_semi")
+                   .unionByName(compacted.join(fresh, KEYS, "left_anti")))
+    return batches.where(F.col("time").isNotNull()).select(*STORE_COLUMNS)
 
 
 def _day_of(ms: int) -> datetime.date | None:
@@ -115,27 +146,30 @@ def scan(spark: SparkSession, store: str, series: str, from_ms: int, to_ms: int,
                     "qt_rssi", "qt_tracks"))
 
 
-def compact_closed_days(spark: SparkSession, store: str, files_per_day: int = 1) -> list[str]:
-    """Rewrite every day before the latest stored day into ``files_per_day`` files.
+def compact_closed_days(spark: SparkSession, store: str,
+                        rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+    """Fold new batches of every day before the latest stored day into few large files.
 
-    A closed day is rebuilt from all of its batch partitions and replaces its
-    earlier compacted copy (dynamic partition overwrite), so compacting again
-    changes nothing. Returns the compacted days.
+    Only days with batches that are not in their compacted copy are rebuilt, from
+    all their batch partitions, so compacting again writes nothing. A day is split
+    into files of about ``rows_per_file`` rows. Returns the rebuilt days.
     """
-    batches_path = _batches(store)
-    if not table_exists(spark, batches_path):
+    if not table_exists(spark, _batches(store)):
         return []
-    batches = spark.read.schema(BATCHES_SCHEMA).parquet(batches_path)
-    days = [r["day"] for r in batches.select("day").distinct().orderBy("day").collect()]
-    if len(days) < 2:
+    batches = _stored_batches(spark, store)
+    latest = batches.agg(F.max("day")).first()[0]
+    changed = _not_compacted(spark, store).where(F.col("day") < F.lit(latest)) \
+        .select("series", "day").distinct()
+    days = sorted({row.day for row in changed.collect()})
+    if not days:
         return []
-    latest = days[-1]
-    closed = batches.where(F.col("day") < F.lit(latest))
-    salt = F.pmod(F.xxhash64("co_mac", "time", "id_counter"), F.lit(files_per_day))
-    (closed.repartition(max(1, files_per_day) * (len(days) - 1), "series", "day", salt)
+    rows = batches.join(changed, ["series", "day"], "left_semi")
+    sizes = rows.groupBy("series", "day").agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
+    part = F.pmod(F.xxhash64("co_mac", "time", "id_counter"), F.col("files"))
+    (rows.join(sizes, ["series", "day"]).repartition("series", "day", part)
      .select(*[f.name for f in COMPACTED_SCHEMA.fields])
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("series", "day")
      .parquet(_compacted(store)))
-    return [str(d) for d in days[:-1]]
+    return [str(day) for day in days]

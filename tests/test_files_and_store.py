@@ -78,3 +78,38 @@ def test_late_batch_for_a_compacted_day_is_read_once(spark):
     assert stored() == [(0, "A"), (1, "B"), (2, "C")]
     series_store.compact_closed_days(spark, store)
     assert stored() == [(0, "A"), (1, "B"), (2, "C")]
+
+
+def test_lines_before_a_fault_are_kept():
+    # Made-up damage: a wrong checksum, a broken block in the middle, a second member.
+    lines = [b"line %d %d" % (i, i * 7919 % 1009) for i in range(20_000)]
+    whole = gzip.compress(b"\n".join(lines))
+    text = [line.decode() for line in lines]
+    assert captures.decode_gzip(whole) == (text, None)
+    assert captures.decode_gzip(whole + gzip.compress(b"\nmore"))[0] == text + ["more"]
+    got, fault = captures.decode_gzip(whole[:-8] + b"\0\0\0\0" + whole[-4:])
+    assert got == text and fault.startswith("corrupt")
+    at = len(whole) * 3 // 4
+    got, fault = captures.decode_gzip(whole[:at] + b"\xff" * 64 + whole[at + 64:])
+    assert len(got) > 14_000 and got[:14_000] == text[:14_000] and fault.startswith("corrupt")
+
+
+def test_rewritten_batch_leaves_no_old_rows(spark):
+    store = tempfile.mkdtemp(prefix="store-")
+    day = 86_400_000
+    series_store.write_batch(points(spark, [(1, "A", 10 * day, -50, 2), (1, "B", 11 * day, -60, 1)]),
+                             store, "track_seconds", 0)
+    series_store.write_batch(points(spark, [(1, "C", 12 * day, -50, 2)]), store, "track_seconds", 1)
+
+    def stored():
+        return sorted(r.co_mac for r in series_store.read_store(spark, store).collect())
+
+    series_store.write_batch(points(spark, [(1, "A", 10 * day, -50, 2)]), store, "track_seconds", 0)
+    assert stored() == ["A", "C"]
+    assert series_store.compact_closed_days(spark, store) == ["1970-01-11", "1970-01-12"]
+    assert series_store.compact_closed_days(spark, store) == []
+    assert stored() == ["A", "C"]
+    series_store.write_batch(points(spark, [(1, "D", 11 * day, -50, 2)]), store, "track_seconds", 0)
+    assert stored() == ["C", "D"]
+    series_store.compact_closed_days(spark, store)
+    assert stored() == ["C", "D"]

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from probewatch.functions import probe_line as pl
 from probewatch.operators import ingest, rollups
 
 # Hand-written capture lines (made up for the test): each exercises one rule.
@@ -100,3 +101,14 @@ def test_late_lines_use_smaller_line_numbers_only(spark):
     df = spark.createDataFrame(rows, "file string, line_no int, value string")
     late = sorted((r.file, r.line_no, r.co_mac, r.lateness_ms) for r in ingest.late_lines(df).collect())
     assert late == [("f", 2, "02:00:00:00:00:0B", 601_000), ("f", 3, "02:00:00:00:00:0D", 4_200_000)]
+
+
+def test_session_setting_accepts_other_years(spark):
+    line = '000003;5E:88:13:A0:6F:C4;2026-03-09;18:02:11.480215;-61dB;Broadcast;"Casa-1"'
+    lines = spark.createDataFrame([(line,)], "value string")
+    assert ingest.parse_probes(lines, carry=()).count() == 0
+    spark.conf.set(pl.YEARS_CONF, "20[12][0-9]")
+    try:
+        assert [r.ts_timestamp for r in ingest.parse_probes(lines, carry=()).collect()] == [1773079331000]
+    finally:
+        spark.conf.unset(pl.YEARS_CONF)
