@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probewatch.functions.timecols import DAY_MS, HOUR_MS, utc_day
+from probewatch.session import materialise
 
 FEATURES = ["log_days", "log_dwell_min", "log_median_visit_min", "log_visits",
             "night_share", "log_sensors"]
@@ -47,7 +48,7 @@ def device_features(visits: DataFrame) -> DataFrame:
 
 def behaviour_clusters(visits: DataFrame, seed: int = 42) -> DataFrame:
     """Per device: its features, its cluster and the cluster's name."""
-    features = device_features(visits)
+    features = materialise(device_features(visits), "device-features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

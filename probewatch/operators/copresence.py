@@ -15,12 +15,11 @@ labels are checkpointed to the shared checkpoint folder to cut the lineage.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probewatch.functions.timecols import MINUTE_MS, floor_to
-from probewatch.session import checkpoint_root
+from probewatch.session import checkpoint_root, materialise
 
 MIN_SHARED_SLOTS = 10
 HUB_SHARE = 0.01
@@ -41,6 +40,7 @@ def co_presence_pairs(slot_rows: DataFrame, min_slots: int = MIN_SHARED_SLOTS) -
     with anyone, so it is dropped before the self-join; most passing devices
     are, which leaves far fewer pairs to form. The result is unchanged.
     """
+    slot_rows = materialise(slot_rows, "slots")
     eligible = (slot_rows.groupBy("co_mac").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_slots).select("co_mac"))
     kept = slot_rows.join(eligible, "co_mac", "left_semi")
@@ -56,8 +56,7 @@ def co_presence_pairs(slot_rows: DataFrame, min_slots: int = MIN_SHARED_SLOTS) -
 def hub_addresses(slot_rows: DataFrame, share: float = HUB_SHARE) -> DataFrame:
     """Addresses present in more than ``share`` of all slots (they would join everything).
 
-    There are fewer than ``1 / share`` of them (each holds more than that share
-    of the slots), which bounds the table that is broadcast to drop them.
+    There are at most ``1 / share`` times as many of them as devices in a slot.
     """
     total_slots = slot_rows.select("id_counter", "minute_ms").distinct().count()
     return (slot_rows.groupBy("co_mac").agg(F.count(F.lit(1)).alias("n"))
@@ -102,16 +101,13 @@ def co_presence_groups(slot_rows: DataFrame, min_slots: int = MIN_SHARED_SLOTS,
                        hub_share: float = HUB_SHARE) -> DataFrame:
     """Addresses in components of at least two, with the component's smallest address and size.
 
-    The slot rows feed both the hub count and the pairs, so they are kept for
-    the duration of the call; the components are checkpointed, and the result
-    no longer depends on them.
+    The slot rows feed both the hub count and the pairs, so they are stored first.
     """
-    slot_rows = slot_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    slot_rows = materialise(slot_rows, "slots")
     hubs = hub_addresses(slot_rows, hub_share)
     # Pairs with a hub are dropped anyway; removing hubs first spares their pairs.
-    pairs = co_presence_pairs(slot_rows.join(F.broadcast(hubs), "co_mac", "left_anti"), min_slots)
+    pairs = co_presence_pairs(slot_rows.join(hubs, "co_mac", "left_anti"), min_slots)
     labels = connected_components(pairs, "mac_a", "mac_b")
-    slot_rows.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .where(F.col("group_size") >= 2)

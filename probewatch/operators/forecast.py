@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probewatch.functions.timecols import HOUR_MS, floor_to
+from probewatch.session import materialise
 
 SEASON_DAYS = 7
 
@@ -27,6 +28,7 @@ def hourly_occupancy(probes: DataFrame) -> DataFrame:
     """(id_counter, hour_ms, n_devices) for every hour of every sensor's active span."""
     counts = (probes.groupBy("id_counter", floor_to(F.col("ts_timestamp"), HOUR_MS).alias("hour_ms"))
               .agg(F.count_distinct("co_mac").alias("n_devices")))
+    counts = materialise(counts, "hourly-counts")
     spans = counts.groupBy("id_counter").agg(F.min("hour_ms").alias("lo"), F.max("hour_ms").alias("hi"))
     grid = spans.select("id_counter", F.explode(F.sequence("lo", "hi", F.lit(HOUR_MS))).alias("hour_ms"))
     return (grid.join(counts, ["id_counter", "hour_ms"], "left")

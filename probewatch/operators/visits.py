@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probewatch.operators import timeline
+from probewatch.session import materialise
 
 VISIT_GAP_MS = 1_200_000
 SENSOR_SILENCE_MS = 1_800_000
@@ -27,23 +28,32 @@ DWELL_BINS = [
 ]
 
 
+def device_seconds(probes: DataFrame) -> DataFrame:
+    """Per device and second with a probe: number of probes and the sensors that heard it."""
+    return (probes.groupBy("co_mac", "ts_timestamp")
+            .agg(F.count(F.lit(1)).alias("n"), F.collect_set("id_counter").alias("sensors")))
+
+
 def device_visits(probes: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     """Visits of every device: runs of sightings without an absence over ``gap_ms``.
 
-    Probes are first combined per (device, second, sensor); sessions are then
-    cut on the device's distinct seconds and the per-sensor counts join back.
+    Probes are read once, into one stored row per device and second.
+    """
+    return visits_of_seconds(materialise(device_seconds(probes), "device-seconds"), gap_ms)
+
+
+def visits_of_seconds(seconds: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """Visits from rows of ``device_seconds``, one per device and second.
+
     The final aggregation per visit is map-side combined, so one very long visit
     of the always-on device is summed in pieces.
     """
-    per_sensor = (probes.groupBy("co_mac", "ts_timestamp", "id_counter")
-                  .agg(F.count(F.lit(1)).alias("n")))
-    seconds = per_sensor.select("co_mac", "ts_timestamp").distinct()
     sessions = timeline.with_sessions(seconds, ["co_mac"], "ts_timestamp", gap_ms)
-    return (per_sensor.join(sessions, ["co_mac", "ts_timestamp"])
-            .groupBy("co_mac", F.col("session_start").alias("visit_start"))
+    return (sessions.groupBy("co_mac", F.col("session_start").alias("visit_start"))
             .agg(F.max("ts_timestamp").alias("visit_end"),
                  F.sum("n").alias("n_probes"),
-                 F.count_distinct("id_counter").alias("n_sensors")))
+                 F.size(F.array_distinct(F.flatten(F.collect_set("sensors")))).cast("bigint")
+                 .alias("n_sensors")))
 
 
 def dwell_bin(duration_ms: F.Column) -> F.Column:
@@ -90,7 +100,8 @@ def strongest_sensor_per_second(tracks: DataFrame) -> DataFrame:
 
 def sensor_transitions(strongest: DataFrame, within_ms: int = MOVE_WITHIN_MS) -> DataFrame:
     """Moves of devices from one sensor's area to another's within ``within_ms``."""
-    steps = timeline.with_previous(strongest.select("co_mac", "ts_timestamp", "id_counter"),
+    seconds = materialise(strongest.select("co_mac", "ts_timestamp", "id_counter"), "positions")
+    steps = timeline.with_previous(seconds,
                                    ["co_mac"], "ts_timestamp", carry=["id_counter"])
     moves = steps.where(F.col("prev_id_counter").isNotNull()
                         & (F.col("prev_id_counter") != F.col("id_counter"))

@@ -15,15 +15,6 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.addresses import ADDRESS_LENGTH, FULL_ADDRESS_PATTERN
 
-# A watch list up to this many rows is broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking the side has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def pattern_lengths(watchlist: DataFrame, max_len: int = ADDRESS_LENGTH) -> list[int]:
     """Distinct pattern lengths that can occur inside an address (at most ``max_len`` values)."""
@@ -47,16 +38,15 @@ def address_substrings(mac: F.Column, lengths: list[int], max_len: int = ADDRESS
 
 
 class PreparedWatchlist:
-    """A watch list with its pattern lengths and broadcast decision worked out once.
+    """A watch list with its pattern lengths worked out once.
 
     Streaming jobs match every micro-batch against the same list; preparing it
-    once saves two small jobs per batch.
+    once saves a small job per batch.
     """
 
-    def __init__(self, watchlist: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS):
-        entries = watchlist.select("priority", "mac_pattern", "person")
-        self.lengths = pattern_lengths(entries)
-        self.entries = bounded_broadcast(entries, max_broadcast_rows)
+    def __init__(self, watchlist: DataFrame):
+        self.entries = watchlist.select("priority", "mac_pattern", "person")
+        self.lengths = pattern_lengths(self.entries)
 
 
 def match_devices(devices: DataFrame, watchlist: DataFrame | PreparedWatchlist) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -91,6 +91,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialise(table: DataFrame, name: str) -> DataFrame:
+    """``table``, computed once into the shared folder and read back.
+
+    For tables that a job reads several times, such as parsed and aggregated
+    raw text: later reads cost the size of the result, not of the text.
+    """
+    path = work_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from probewatch.functions import probe_line as pl
-from probewatch.operators import rollups, watchlist
+from probewatch.functions.timecols import MINUTE_MS, floor_to
+from probewatch.operators import rollups, visits, watchlist
+from probewatch.session import materialise
 from probewatch.sources import series_store, topics
 from probewatch.streaming import common, monitor
 
@@ -25,8 +27,14 @@ RECORD_QUARANTINE_SCHEMA = T.StructType([T.StructField("topic", T.StringType()),
                                          T.StructField("reason", T.StringType())])
 OCCUPANCY_SCHEMA = T.StructType([T.StructField("id_counter", T.IntegerType()),
                                  T.StructField("minute_start", T.TimestampType()),
-                                 T.StructField("n_devices_est", T.LongType()),
+                                 T.StructField("devices", T.BinaryType()),
                                  T.StructField("n_probes", T.LongType())])
+SIGHTING_SCHEMA = T.StructType([T.StructField("co_mac", T.StringType()),
+                                T.StructField("ts_timestamp", T.LongType()),
+                                T.StructField("n", T.LongType()),
+                                T.StructField("sensors", T.ArrayType(T.IntegerType()))])
+# Sketches of 2^14 registers: a standard error of about 0.8%.
+SKETCH_BITS = 14
 
 
 def topic_source(records: DataFrame, out: str, checkpoint: str,
@@ -85,60 +93,48 @@ def merged_tracks(spark: SparkSession, store: str) -> DataFrame:
         series_store.read_store(spark, store).where(F.col("series") == "track_seconds"))
 
 
-def timed_probes(records: DataFrame, topic_names: str = topics.PROBE_TOPICS) -> DataFrame:
-    """Valid probes of the records with their capture time as an event-time column."""
-    return (topics.record_probes(records, topic_names)
-            .withColumn("event_time", F.timestamp_millis("ts_timestamp")))
-
-
-def occupancy_stream(records: DataFrame, out: str, checkpoint: str, lateness: str = "12 hours",
+def occupancy_stream(records: DataFrame, out: str, checkpoint: str,
                      available_now: bool = False) -> StreamingQuery:
     """Live distinct devices per sensor and minute of capture time.
 
-    Minutes stay open for ``lateness`` behind the newest capture time, so late
-    records still count; the watermark then drops their state. Every batch
-    writes the minutes it changed, and ``read_occupancy`` keeps each minute's
-    newest value. Distinct devices are estimated with HyperLogLog++, the only
-    distinct count a streaming aggregation keeps bounded.
+    Every batch writes one mergeable sketch per sensor-minute it holds, and
+    ``read_occupancy`` unites them. No watermark is involved, so neither late
+    records nor a probe dated far ahead can cost other minutes their counts.
     """
-    counts = (timed_probes(records)
-              .withWatermark("event_time", lateness)
-              .groupBy("id_counter", F.window("event_time", "1 minute"))
-              .agg(F.approx_count_distinct("co_mac", 0.01).alias("n_devices_est"),
-                   F.count(F.lit(1)).alias("n_probes"))
-              .select("id_counter", F.col("window.start").alias("minute_start"),
-                      "n_devices_est", "n_probes"))
+    def write(batch: DataFrame, batch_no: int) -> None:
+        minute = F.timestamp_millis(floor_to(F.col("ts_timestamp"), MINUTE_MS))
+        counts = (topics.record_probes(batch).groupBy("id_counter", minute.alias("minute_start"))
+                  .agg(F.hll_sketch_agg("co_mac", SKETCH_BITS).alias("devices"),
+                       F.count(F.lit(1)).alias("n_probes")))
+        common.write_batch_output(counts, out, batch_no)
 
-    def write(changed: DataFrame, batch_no: int) -> None:
-        common.write_batch_output(changed, out, batch_no)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write)
-    return common.start(writer, checkpoint, available_now)
+    return common.start(records.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_occupancy(spark: SparkSession, out: str) -> DataFrame:
-    """Each sensor-minute's newest estimate from the change log ``occupancy_stream`` writes."""
-    changes = common.read_batch_outputs(spark, out, OCCUPANCY_SCHEMA)
-    newest = F.max_by(F.struct("n_devices_est", "n_probes"), "batch_no")
-    return (changes.groupBy("id_counter", "minute_start").agg(newest.alias("v"))
-            .select("id_counter", "minute_start", "v.n_devices_est", "v.n_probes"))
+    """Estimated devices and the probes of each sensor-minute that ``occupancy_stream`` wrote."""
+    return (common.read_batch_outputs(spark, out, OCCUPANCY_SCHEMA)
+            .groupBy("id_counter", "minute_start")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("n_devices_est"),
+                 F.sum("n_probes").alias("n_probes")))
 
 
 def device_visits_stream(records: DataFrame, out: str, checkpoint: str,
-                         gap: str = "20 minutes", lateness: str = "12 hours",
                          available_now: bool = False) -> StreamingQuery:
-    """Live visits: per-device session windows closed after ``gap`` without a sighting.
+    """Live visits: every batch writes its sightings, one row per device and second.
 
-    A visit is written once, when the watermark (newest capture time minus
-    ``lateness``) passes its end.
+    ``read_visits`` cuts them into visits. A late record still extends or joins
+    the visits around it, and a probe dated far ahead only adds a visit of its own.
     """
-    visits = (timed_probes(records)
-              .withWatermark("event_time", lateness)
-              .groupBy("co_mac", F.session_window("event_time", gap))
-              .agg(F.min("ts_timestamp").alias("visit_start"),
-                   F.max("ts_timestamp").alias("visit_end"),
-                   F.count(F.lit(1)).alias("n_probes"),
-                   F.approx_count_distinct("id_counter").alias("n_sensors_est"))
-              .select("co_mac", "visit_start", "visit_end", "n_probes", "n_sensors_est"))
-    writer = visits.writeStream.outputMode("append").format("parquet")
-    return common.start(writer, checkpoint, available_now, path=out)
+    def write(batch: DataFrame, batch_no: int) -> None:
+        common.write_batch_output(visits.device_seconds(topics.record_probes(batch)), out, batch_no)
+
+    return common.start(records.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def read_visits(spark: SparkSession, out: str, gap_ms: int = visits.VISIT_GAP_MS) -> DataFrame:
+    """Visits so far, those still open included, from what ``device_visits_stream`` wrote."""
+    seconds = (common.read_batch_outputs(spark, out, SIGHTING_SCHEMA).groupBy("co_mac", "ts_timestamp")
+               .agg(F.sum("n").alias("n"),
+                    F.array_distinct(F.flatten(F.collect_list("sensors"))).alias("sensors")))
+    return visits.visits_of_seconds(materialise(seconds, "device-seconds"), gap_ms)
