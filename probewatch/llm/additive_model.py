@@ -94,7 +94,7 @@ class AdditiveModel:
     def fit(cls, features: np.ndarray, label: np.ndarray, rounds: int = ROUNDS,
             n_pairs: int = PAIRS) -> AdditiveModel:
         """Boost the feature tables first, then tables of the pairs that still explain most."""
-        cuts = lambda x, n: np.unique(np.quantile(x, np.arange(1, n) / n))
+        cuts = lambda x, n: np.unique(np.quantile(x, np.arange(1, n) / n)) if len(x) else x
         columns = list(features.T)
         rate = np.clip(label.mean(), 1e-3, 1 - 1e-3) if len(label) else 0.5
         model = cls([cuts(x, BINS) for x in columns], [cuts(x, PAIR_BINS) for x in columns],

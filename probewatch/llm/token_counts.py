@@ -69,6 +69,7 @@ def count_tokens(documents: DataFrame, vocabulary: str, cache: str,
     (texts.join(missing, texts["reader"].eqNullSafe(missing["reader"])
                 & (texts["digest"] == missing["digest"]), "left_semi")
      .select("digest", "text").mapInArrow(encode, CACHE_SCHEMA)
+     .dropDuplicates(["digest"])  # rows may repeat both id and text
      .write.mode("append").parquet(path))
 
     return (keyed.join(cached(), "digest", "left")

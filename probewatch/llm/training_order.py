@@ -28,6 +28,7 @@ SEQUENCE_TOKENS = 2048
 SHARD_ROWS = 16_384  # 64 MiB of 16-bit ids
 END_OF_TEXT = 50_256
 FEISTEL_ROUNDS = 6
+ORDER_SCHEMA = "doc_id long, start long, n_tokens int, ids binary, slot long, shard int"
 SEQUENCE_SCHEMA = "task int, place long, doc_id long, start long, n_tokens int, ids binary"
 
 
@@ -122,5 +123,5 @@ def write_training_order(sequences: DataFrame, path: str, key: int,
 def read_training_order(spark: SparkSession, path: str, from_slot: int = 0,
                         shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The sequences from ``from_slot`` on; earlier shards are not opened."""
-    return (spark.read.parquet(path)
+    return (spark.read.schema(ORDER_SCHEMA).parquet(path)
             .where((F.col("shard") >= from_slot // shard_rows) & (F.col("slot") >= from_slot)))
