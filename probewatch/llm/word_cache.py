@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from probewatch.llm.textarrays import SPACES, TextBlock, text_blocks
 
-MAX_REMEMBERED = 700_000
+MAX_REMEMBERED = 1_000_000
 
 # Control characters that Python counts as white space and tokenizers do not, and
 # the first bytes of combining accents (U+0300 to U+037F), which may merge with
