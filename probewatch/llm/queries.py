@@ -97,7 +97,8 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents' token sequences as written to shards in training order."""
-    sequences = token_sequences(read(spark, tables_dir, "documents"), default_vocabulary("byte_bpe_50k.json"))
+    sequences = token_sequences(read(spark, tables_dir, "documents"),
+                                default_vocabulary("byte_bpe_50k.tiktoken"))
     path = work_path(spark, "training-order")
     write_training_order(sequences, path, key=ORDER_KEY)
     return (read_training_order(spark, path)

@@ -20,9 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probewatch.llm.bpe_tree import tree_codec
 from probewatch.llm.tables import stored
 from probewatch.llm.textarrays import mix
-from probewatch.llm.word_cache import word_cache
 
 SEQUENCE_TOKENS = 2048
 SHARD_ROWS = 16_384  # 64 MiB of 16-bit ids
@@ -49,22 +49,24 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def token_sequences(documents: DataFrame, vocabulary: str,
+def token_sequences(documents: DataFrame, ranks_file: str,
                     tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Sequences of ``tokens`` 16-bit ids: documents one after the other, cut at equal steps.
 
     An end-of-text id follows every document. ``doc_id`` and ``start`` say which
     token of which document comes first. The last sequence of a partition is filled
     up with end-of-text ids; ``n_tokens`` counts the others. Null texts count as empty.
+    Special tokens spelled out in a text are ordinary text. ``ranks_file`` must be
+    readable on every node and have fewer than 65,536 ids.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_cache(vocabulary, keeps_spaces=True)
+        codec = tree_codec(ranks_file)
         task, place = TaskContext.get().partitionId(), 0
         open_ids, first = np.empty(0, "<u2"), (None, 0)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text"))):
-                ids = np.append(np.frombuffer(ids, "<u4"), END_OF_TEXT).astype("<u2")
+            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))):
+                ids = np.array([*codec.encode(text or ""), END_OF_TEXT], "<u2")
                 if not len(open_ids):
                     first = doc_id, 0
                 before = len(open_ids)

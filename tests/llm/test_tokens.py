@@ -128,13 +128,14 @@ def test_permutation_gives_each_number_one_slot():
 
 
 def test_training_order_holds_all_tokens_and_resumes(spark, odd_documents, no_documents, vocabularies):
-    path, out = f"{vocabularies}/byte_bpe_50k.json", tempfile.mkdtemp(prefix="order-")
+    path, out = f"{vocabularies}/byte_bpe_50k.tiktoken", tempfile.mkdtemp(prefix="order-")
     sequences = training_order.token_sequences(odd_documents, path, tokens=256)
     total = training_order.write_training_order(sequences, f"{out}/a", key=5, shard_rows=50)
     rows = training_order.read_training_order(spark, f"{out}/a", shard_rows=50).collect()
     assert sorted(r.slot for r in rows) == list(range(total))
     assert all(len(r.ids) == 512 and r.shard == r.slot // 50 for r in rows)
-    library = Tokenizer.from_file(path)
+    library = Tokenizer.from_file(f"{vocabularies}/byte_bpe_50k.json")
+    library.encode_special_tokens = True
     tokens = sum(len(library.encode(t, add_special_tokens=False).ids) + 1 for t in TEXTS)
     assert sum(r.n_tokens for r in rows) == tokens
     late = training_order.read_training_order(spark, f"{out}/a", from_slot=120, shard_rows=50)
