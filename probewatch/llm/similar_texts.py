@@ -205,7 +205,13 @@ def _shared_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the sizes of the sets' intersection and union."""
+    """``pairs`` (a, b) with the sizes of the sets' intersection and union.
+
+    The pairs are stored first: if they turn out small, Spark sends them to the
+    texts instead of shuffling the texts.
+    """
+    pairs = stored(pairs.select("a", "b"), "pairs")
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
@@ -222,8 +228,9 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                                        "joined": np.bincount(row, minlength=part.num_rows) - shared})
 
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
+    right = (texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+             .join(pairs.select("b"), "b", "left_semi"))
+    return (pairs.join(left, "a").join(right, "b")
             .select("a", "b", "text_a", "text_b")
             .mapInArrow(measure, "a long, b long, shared long, joined long"))
 
