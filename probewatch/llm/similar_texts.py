@@ -46,6 +46,8 @@ MAX_BROADCAST_IDS = 4_000_000
 # SPARE + 1 keys, which texts that have only a passage in common seldom do.
 SPARE = 3
 SPARE_SIZE = 16
+# Keys by which two texts find the first that they share; each list entry carries them.
+FIRST_KEYS = 8
 
 SET_SCHEMA = "doc_id long, n_shingles long, set_sum long, set_mix long, shingle long, texts long"
 KEY_SCHEMA = "key long, doc_id long, size int, rest int, need int, common boolean"
@@ -201,7 +203,7 @@ def _shared_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
     # Lists of rare shingles are short, so one task can count each. Keys made of common
     # ones may belong to very many texts; they stay, and the id spreads them.
     count = F.expr("count(1) over (partition by key, if(common, doc_id, null))")
-    return keys.withColumn("n", count).where((F.col("n") > 1) | F.col("common")).drop("n", "common")
+    return keys.withColumn("n", count).where((F.col("n") > 1) | F.col("common")).drop("n")
 
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -281,18 +283,23 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     links = stored(links.union(by_hub.where(LINKED).select("a", "b")), "links")
     labels = connected_components(links, "a", "b")
 
-    more = stored(_compare(_open_pairs(keys, labels, by_hub), texts).where(LINKED).select("a", "b"), "late-links")
+    repeated = sets.groupBy("doc_id").count().where("count > 1")
+    late = _compare(_open_pairs(keys, labels, by_hub, repeated), texts)
+    more = stored(late.where(LINKED).select("a", "b"), "late-links")
     if not more.isEmpty():
         labels = connected_components(links.union(more), "a", "b")
     return (sets.select("doc_id", "n_shingles").join(labels, sets["doc_id"] == labels["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")))
 
 
-def _open_pairs(keys: DataFrame, labels: DataFrame, by_hub: DataFrame) -> DataFrame:
+def _open_pairs(keys: DataFrame, labels: DataFrame, by_hub: DataFrame, repeated: DataFrame) -> DataFrame:
     """Pairs that share keys, may be linked and are in different components so far.
 
     One text of each such pair is outside the largest component of the key's list,
-    so only those texts are paired with the list, not the list with itself.
+    so only those texts are paired with the list, not the list with itself. Members
+    of one group share most of their keys; a pair is taken at the first of them
+    only, which each text's ``FIRST_KEYS`` first keys tell. Ids in ``repeated`` stand
+    for several texts, so these pairs are taken at every key.
     """
     far = by_hub.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"),
                         F.expr("1 - shared / joined").alias("far"))
@@ -302,16 +309,25 @@ def _open_pairs(keys: DataFrame, labels: DataFrame, by_hub: DataFrame) -> DataFr
                .groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("largest"),
                                    F.count("*").alias("components")).where("components > 1"))
     mixed = stored(named.join(largest.drop("components"), "key"), "mixed-lists")
+    # Single shingles in the order in which all sets are read (by unsigned hash), then pairs.
+    order = F.struct("common", F.expr("key ^ (-9223372036854775807 - 1)").alias("place"), "key")
+    first = mixed.groupBy("doc_id").agg(
+        F.slice(F.array_sort(F.collect_set(order)), 1, FIRST_KEYS).getField("key").alias("first"))
+    mixed = mixed.join(first.join(repeated, "doc_id", "left_anti"), "doc_id", "left")
     outside = mixed.where("label != largest")
     once = "(b.label = b.largest or a.doc_id < b.doc_id)"
+    at_first = "coalesce(get(array_intersect(a.first, b.first), 0), a.key) = a.key"
     # Linked texts are at most this far apart, and so are their distances to any third.
     reach = (100 - THRESHOLD_PERCENT) / 100 + 1e-9
     near = f"not coalesce(a.hub = b.hub and abs(a.far - b.far) > {reach}, false)"
+    all_seen = (f"a.first is not null and b.first is not null "
+                f"and greatest(size(a.first), size(b.first)) < {FIRST_KEYS}")
+    too_few = f"{all_seen} and size(array_intersect(a.first, b.first)) < {ENOUGH}"
     return (outside.alias("a").join(mixed.alias("b"), F.expr(
-        f"a.key = b.key and a.label != b.label and {once} and {POSSIBLE} and {near}"))
-            .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-            .agg(F.count("*").alias("n"), F.max(F.expr(ENOUGH)).alias("enough"))
-            .where("n >= enough").select("a", "b"))
+        f"a.key = b.key and a.label != b.label and {once} and {POSSIBLE} and {near} and {at_first}"))
+            .where(f"not ({too_few})")
+            .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
+            .distinct())
 
 
 def drop_similar(documents: DataFrame) -> DataFrame:
