@@ -131,6 +131,26 @@ def rssi_quantiles_per_sensor_hour(probes: DataFrame) -> DataFrame:
                  F.sum("n").alias("n_probes")))
 
 
+def probe_burst_stats(probes: DataFrame) -> DataFrame:
+    """Per device: how many probes it sends at once, which tells device types apart.
+
+    A burst is a device's probes of one second. Every sensor in reach hears the same
+    ones, so the sensor that heard most gives the size. ``probes`` must hold each
+    probe once. Sizes are counted before they meet per device, so a device that is
+    always on costs no more than its number of different sizes.
+    """
+    heard = probes.groupBy("co_mac", "ts_timestamp", "id_counter").agg(F.count("*").alias("size"))
+    sizes = (heard.groupBy("co_mac", "ts_timestamp").agg(F.max("size").alias("size"))
+             .groupBy("co_mac", "size").agg(F.count("*").alias("n")))
+    return (sizes.groupBy("co_mac")
+            .agg(F.sum("n").alias("n_bursts"),
+                 (F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean_size"),
+                 F.max_by("size", F.struct("n", -F.col("size"))).alias("usual_size"),
+                 F.max("size").alias("max_size"),
+                 (F.sum(F.when(F.col("size") == 1, F.col("n")).otherwise(0)) / F.sum("n"))
+                 .alias("single_share")))
+
+
 def heavy_hitter_devices(probes: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Devices holding at least ``share`` of a day's probes, with their probe count.
 

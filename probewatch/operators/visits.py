@@ -7,9 +7,10 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from probewatch.functions.timecols import HOUR_MS, floor_to, utc_day
 from probewatch.operators import timeline
 from probewatch.session import materialise
 
@@ -73,6 +74,55 @@ def dwell_time_histogram(visits: DataFrame) -> DataFrame:
                  F.count_distinct("co_mac").alias("n_devices")))
 
 
+def peak_presence_hourly(visits: DataFrame) -> DataFrame:
+    """Per hour: the most devices present at one instant, the first such instant, and all devices.
+
+    A device is present from the start to the end of its visit. Comings and goings
+    are summed per instant first, and sightings are whole seconds, so an hour's
+    running count has at most two rows per second.
+    """
+    hours = F.sequence(floor_to(F.col("visit_start"), HOUR_MS), floor_to(F.col("visit_end"), HOUR_MS),
+                       F.lit(HOUR_MS).cast("bigint"))
+    parts = (visits.select("co_mac", "visit_start", "visit_end", F.explode(hours).alias("hour_ms"))
+             .select("co_mac", "hour_ms", F.greatest("visit_start", "hour_ms").alias("come"),
+                     F.least(F.col("visit_end") + 1, F.col("hour_ms") + HOUR_MS).alias("gone")))
+    changes = (parts.select("hour_ms", F.inline(F.array(
+        F.struct(F.col("come").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("gone").alias("at"), F.lit(-1).alias("change")))))
+               .groupBy("hour_ms", "at").agg(F.sum("change").alias("change")))
+    present = F.sum("change").over(Window.partitionBy("hour_ms").orderBy("at"))
+    peaks = (changes.withColumn("present", present).groupBy("hour_ms")
+             .agg(F.max("present").alias("peak_devices"),
+                  F.min_by("at", F.struct(-F.col("present"), "at")).alias("peak_ts")))
+    devices = parts.groupBy("hour_ms").agg(F.count_distinct("co_mac").alias("n_devices"))
+    return peaks.join(devices, "hour_ms")
+
+
+def visit_summary_by_sensor(tracks: DataFrame) -> DataFrame:
+    """Per sensor and day: visits that start there, their median length, and returning devices.
+
+    A visit belongs to the sensor that heard its first second loudest. A device
+    returns if any sensor heard it on an earlier day. ``tracks`` is the per-second
+    rollup; it is stored once, as visits, positions and first days all come from it.
+    """
+    tracks = materialise(tracks, "tracks")
+    seconds = (tracks.groupBy("co_mac", "ts_timestamp")
+               .agg(F.sum("qt_tracks").alias("n"), F.collect_set("id_counter").alias("sensors")))
+    starts = strongest_sensor_per_second(tracks).select(
+        "co_mac", F.col("ts_timestamp").alias("visit_start"), "id_counter")
+    first_days = tracks.groupBy("co_mac").agg(utc_day(F.min("ts_timestamp")).alias("first_day"))
+    day = utc_day(F.col("visit_start"))
+    returning = F.when(F.col("first_day") < F.col("day"), F.col("co_mac"))
+    return (visits_of_seconds(seconds).join(starts, ["co_mac", "visit_start"]).join(first_days, "co_mac")
+            .withColumn("day", day).groupBy("id_counter", "day")
+            .agg(F.count("*").alias("n_visits"),
+                 F.count_distinct("co_mac").alias("n_devices"),
+                 F.median(F.col("visit_end") - F.col("visit_start")).alias("median_dwell_ms"),
+                 F.count_distinct(returning).alias("n_returning"))
+            .select("id_counter", "day", "n_visits", "n_devices", "median_dwell_ms",
+                    (F.col("n_returning") / F.col("n_devices")).alias("returning_share")))
+
+
 def sensor_activity_gaps(probes: DataFrame, silence_ms: int = SENSOR_SILENCE_MS) -> DataFrame:
     """Silences longer than ``silence_ms`` between consecutive probes of a sensor."""
     seconds = probes.select("id_counter", "ts_timestamp").distinct()

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probewatch.operators import ingest, rollups
+from probewatch.operators import ingest, rollups, sharing
+from probewatch.session import work_path
 from probewatch.sources import tables
 
 
@@ -83,6 +84,19 @@ def track_minutes_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.track_minutes(track_seconds(spark, tables_dir))
 
 
+# Stands in for the secret of whoever shares the tracks; a real export passes its own.
+EXAMPLE_SECRET = "example-secret"
+
+
+def anonymous_tracks_export(spark: SparkSession, tables_dir: str, secret: str = EXAMPLE_SECRET,
+                            export_path: str | None = None) -> DataFrame:
+    """Write per-minute tracks with daily device tokens, by day; return them as written."""
+    path = export_path or work_path(spark, "anonymous-tracks")
+    tracks = sharing.anonymous_tracks(track_minutes_rollup(spark, tables_dir), secret)
+    tracks.write.partitionBy("day").parquet(path)
+    return spark.read.schema(tracks.schema).parquet(path).select(tracks.columns)
+
+
 def occupancy_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.occupancy_per_minute(probes(spark, tables_dir))
 

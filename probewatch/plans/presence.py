@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probewatch.operators import (alerts, behaviour, copresence, devices, forecast, linking,
+from probewatch.operators import (alerts, behaviour, copresence, devices, forecast, ingest, linking,
                                   rollups, visits, watchlist)
 from probewatch.plans.capture import probes, track_seconds
-from probewatch.session import work_path
+from probewatch.session import materialise, work_path
 from probewatch.sources import tables
 
 # Where alert messages come from and go to unless a caller says otherwise.
@@ -56,6 +56,12 @@ def heavy_hitter_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return devices.heavy_hitter_devices(probes(spark, tables_dir))
 
 
+def probe_burst_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probes per burst of every device; a line stored several times is one probe."""
+    lines = tables.capture_lines(spark, tables_dir).select("value").distinct()
+    return devices.probe_burst_stats(ingest.parse_probes(lines))
+
+
 def device_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.device_visits(probes(spark, tables_dir))
 
@@ -64,6 +70,14 @@ def dwell_time_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.dwell_time_histogram(device_visits(spark, tables_dir))
 
 
+def peak_presence_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.peak_presence_hourly(materialise(device_visits(spark, tables_dir), "visits"))
+
+
+def visit_summary_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.visit_summary_by_sensor(track_seconds(spark, tables_dir))
+
+
 def sensor_activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.sensor_activity_gaps(probes(spark, tables_dir))
 

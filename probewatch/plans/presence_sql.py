@@ -137,6 +137,39 @@ binned AS (SELECT co_mac, CASE
     ELSE '0-1m' END AS bin FROM visits)
 SELECT bin, count(*) AS n_visits, count(DISTINCT co_mac) AS n_devices FROM binned GROUP BY bin"""
 
+PROBE_BURST_STATS_SQL = f"""
+WITH {CLASSIFIED_LINES_CTE},
+heard AS (SELECT co_mac, ts_timestamp, id_counter, count(DISTINCT value) AS n FROM probes GROUP BY 1, 2, 3),
+bursts AS (SELECT co_mac, ts_timestamp, max(n) AS size FROM heard GROUP BY 1, 2),
+sizes AS (SELECT co_mac, size, row_number() OVER (PARTITION BY co_mac ORDER BY count(*) DESC, size) AS rank
+          FROM bursts GROUP BY 1, 2)
+SELECT b.co_mac, count(*) AS n_bursts, avg(b.size) AS mean_size, any_value(s.size) AS usual_size,
+       max(b.size) AS max_size, avg(CASE WHEN b.size = 1 THEN 1.0 ELSE 0.0 END) AS single_share
+FROM bursts b JOIN sizes s ON s.co_mac = b.co_mac AND s.rank = 1 GROUP BY b.co_mac"""
+
+PEAK_PRESENCE_HOURLY_SQL = f"""
+WITH {_VISITS},
+hours AS (SELECT co_mac, visit_start, visit_end, unnest(generate_series(
+            visit_start - visit_start % 3600000, visit_end, 3600000)) AS hour_ms FROM visits),
+instants AS (SELECT DISTINCT hour_ms, greatest(visit_start, hour_ms) AS t FROM hours),
+present AS (SELECT i.hour_ms, i.t, count(*) AS n FROM instants i JOIN hours h
+            ON h.hour_ms = i.hour_ms AND i.t BETWEEN h.visit_start AND h.visit_end GROUP BY 1, 2),
+peaks AS (SELECT *, row_number() OVER (PARTITION BY hour_ms ORDER BY n DESC, t) AS rank FROM present)
+SELECT hour_ms, n AS peak_devices, t AS peak_ts,
+       (SELECT count(DISTINCT co_mac) FROM hours h WHERE h.hour_ms = p.hour_ms) AS n_devices
+FROM peaks p WHERE rank = 1"""
+
+VISIT_SUMMARY_BY_SENSOR_SQL = f"""
+WITH {_VISITS}{_STRONGEST.removeprefix(CLASSIFIED_LINES_CTE)},
+placed AS (SELECT s.id_counter, v.co_mac, v.visit_end - v.visit_start AS dwell,
+                  CAST(make_timestamp(v.visit_start * 1000) AS DATE) AS day
+           FROM visits v JOIN strongest s ON s.co_mac = v.co_mac AND s.ts_timestamp = v.visit_start),
+first_days AS (SELECT co_mac, min({_DAY}) AS first_day FROM probes GROUP BY 1)
+SELECT id_counter, day, count(*) AS n_visits, count(DISTINCT co_mac) AS n_devices,
+       median(dwell) AS median_dwell_ms,
+       count(DISTINCT co_mac) FILTER (WHERE first_day < day) / count(DISTINCT co_mac) AS returning_share
+FROM placed JOIN first_days USING (co_mac) GROUP BY 1, 2"""
+
 SENSOR_ACTIVITY_GAPS_SQL = f"""
 WITH {CLASSIFIED_LINES_CTE},
 d AS (SELECT DISTINCT id_counter, ts_timestamp FROM probes),

@@ -49,6 +49,10 @@ PAIRS = {
     "heavy_hitter_devices": (presence.heavy_hitter_devices, presence_sql.HEAVY_HITTER_DEVICES_SQL),
     "device_visits": (presence.device_visits, presence_sql.DEVICE_VISITS_SQL),
     "dwell_time_histogram": (presence.dwell_time_histogram, presence_sql.DWELL_TIME_HISTOGRAM_SQL),
+    "probe_burst_stats": (presence.probe_burst_stats, presence_sql.PROBE_BURST_STATS_SQL),
+    "peak_presence_hourly": (presence.peak_presence_hourly, presence_sql.PEAK_PRESENCE_HOURLY_SQL),
+    "visit_summary_by_sensor": (presence.visit_summary_by_sensor,
+                                presence_sql.VISIT_SUMMARY_BY_SENSOR_SQL),
     "sensor_activity_gaps": (presence.sensor_activity_gaps, presence_sql.SENSOR_ACTIVITY_GAPS_SQL),
     "strongest_sensor_per_second": (presence.strongest_sensor_per_second,
                                     presence_sql.STRONGEST_SENSOR_PER_SECOND_SQL),
