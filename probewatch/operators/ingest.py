@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probewatch.functions import probe_line as pl
+from probewatch.session import materialise
 
 LATE_AFTER_MS = 600_000
 
@@ -118,10 +119,11 @@ def capture_ingest(uploads: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
     """The upload job as tables: (published lines, quarantine, per-upload report).
 
     Published lines are the valid lines of each upload; the quarantine holds the
-    rest with reason ``bad_format``; the report counts both per upload.
+    rest with reason ``bad_format``; the report counts both per upload. All three
+    read one stored table, so the uploads are read and checked once.
     """
-    per_upload = file_lines_per_upload(uploads, lines).withColumn(
-        "valid", pl.is_valid_line(F.col("value")))
+    per_upload = materialise(file_lines_per_upload(uploads, lines).withColumn(
+        "valid", pl.is_valid_line(F.col("value"))), "checked-uploads")
     published = per_upload.where("valid").drop("valid")
     quarantine = (per_upload.where(~F.col("valid"))
                   .select("upload_id", "file", "line_no", "value",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from probewatch.operators import ingest, rollups, sharing
-from probewatch.session import work_path
+from probewatch.session import materialise, work_path
 from probewatch.sources import tables
 
 
@@ -39,18 +39,26 @@ def upload_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capture_lines_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.dedup_capture_lines(tables.capture_lines(spark, tables_dir))
+    """Write every line of each file once, without the repeats of re-uploads; return the table."""
+    return materialise(ingest.dedup_capture_lines(tables.capture_lines(spark, tables_dir)), "file-lines")
 
 
 def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.late_lines(tables.capture_lines(spark, tables_dir))
 
 
-def capture_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid lines of every upload, as the upload job publishes them."""
-    published, _, _ = ingest.capture_ingest(tables.uploads(spark, tables_dir),
-                                            tables.capture_lines(spark, tables_dir))
-    return published
+def capture_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Valid lines of every upload, as the upload job publishes them.
+
+    Writes the tables ``published``, ``quarantine`` and ``report`` (counts per upload)
+    into the folder ``out`` and returns the first.
+    """
+    out = out or work_path(spark, "capture-ingest")
+    results = ingest.capture_ingest(tables.uploads(spark, tables_dir),
+                                    tables.capture_lines(spark, tables_dir))
+    for name, table in zip(("published", "quarantine", "report"), results):
+        table.write.parquet(f"{out}/{name}")
+    return spark.read.schema(results[0].schema).parquet(f"{out}/published")
 
 
 def ingest_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
