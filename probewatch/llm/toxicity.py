@@ -3,11 +3,15 @@
 Each sentence gets the probability that it is toxic from the words and word stems in it, and a
 document is toxic if at least one sentence is: ``1 - prod(1 - p)`` (noisy-or).
 Fitting that to document labels finds the offending sentences by itself.
+
+A sentence without any telling word still has a small probability, which covers toxic
+training documents that no word explains. When documents are scored, each sentence counts
+only as far as it exceeds that background, so that length alone makes no text toxic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,11 +87,51 @@ class ToxicityModel:
         word, part = self.find(words)
         return self.bias + np.bincount(sentence[word], self.weights[part], minlength=count)
 
+    def document_scores(self, text: np.ndarray, z: np.ndarray, count: int) -> np.ndarray:
+        """Probability that each text is toxic, from the texts and log-odds of the sentences."""
+        excess = np.maximum(_softplus(z) - _softplus(self.bias), 0)
+        return -np.expm1(-np.bincount(text, excess, minlength=count))
+
 
 def _softplus(z: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, z)
 
 
+def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray,
+              tolerance: float = 1e-7, memory: int = 10) -> np.ndarray:
+    """L-BFGS from ``x`` until a step lowers the loss by less than ``tolerance`` of it.
+
+    ``loss`` returns its value, which must not be negative, and its gradient.
+    """
+    value, slope = loss(x)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
+    gain = np.inf
+    while gain > tolerance * value:
+        step, shares = slope.copy(), []
+        for moved, bent in reversed(past):
+            shares.append(moved @ step / (moved @ bent))
+            step -= shares[-1] * bent
+        if past:
+            step *= (past[-1][0] @ past[-1][1]) / (past[-1][1] @ past[-1][1])
+        else:
+            step /= max(np.linalg.norm(slope), 1e-12)
+        for (moved, bent), share in zip(past, reversed(shares)):
+            step += (share - bent @ step / (moved @ bent)) * moved
+        size = 1.0
+        new_value, new_slope = loss(x - step)
+        while new_value > value - 1e-4 * size * (slope @ step):
+            size /= 2
+            if size < 1e-9:
+                return x
+            new_value, new_slope = loss(x - size * step)
+        moved, bent = -size * step, new_slope - slope
+        if moved @ bent > 1e-10:
+            past = [*past, (moved, bent)][-memory:]
+        gain = value - new_value
+        x, value, slope = x + moved, new_value, new_slope
+    return x
+
+
 def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and in how many other texts each part occurs."""
     for batch in batches:
@@ -116,14 +160,14 @@ def _telling_parts(sample: DataFrame, share: float, max_parts: int) -> np.ndarra
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame,
-                 max_documents: int = MAX_TRAINING_DOCUMENTS, max_parts: int = MAX_PARTS,
-                 rounds: int = 300) -> ToxicityModel:
+                 max_documents: int = MAX_TRAINING_DOCUMENTS,
+                 max_parts: int = MAX_PARTS) -> ToxicityModel:
     """Fit the weights to at most ``max_documents`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``. Equal texts count once. At most
     ``max_parts`` words and stems get weights: those whose presence differs most
     between the classes, by at least ``MIN_SURPRISE`` standard deviations from
-    chance. Without examples of both classes the score is the same for all.
+    chance. Without examples of both classes every document scores 0.
     """
     sample = stored(labelled_sample(documents, labels, "toxic", max_documents)
                     .dropDuplicates(["text"]), "toxicity-sample")
@@ -161,20 +205,19 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame,
     sentence = np.concatenate([s + b for s, b in zip(inside, base)]).astype(int)
     text_of = np.repeat(np.arange(len(sizes)), sizes)
 
-    weights, bias = np.zeros(len(model.parts)), model.bias
-    speed, bias_speed = np.full(len(weights), 1e-6), 1e-6
-    for _ in range(rounds):  # gradient ascent with a step of its own for each weight
+    def loss(weights_and_bias: np.ndarray) -> tuple[float, np.ndarray]:
+        """Negative log-likelihood of the labels with a penalty on large weights, and its gradient."""
+        weights, bias = weights_and_bias[:-1], weights_and_bias[-1]
         z = bias + np.bincount(sentence, weights[part], minlength=len(text_of))
         clean = -np.bincount(text_of, _softplus(z), minlength=len(sizes))  # log P(no toxic sentence)
-        odds = np.exp(clean) / np.maximum(-np.expm1(clean), 1e-12)
-        pull = np.exp(-_softplus(-z)) * np.where(toxic, odds, -1.0)[text_of]
+        chance = np.maximum(-np.expm1(clean), 1e-12)
+        pull = np.exp(-_softplus(-z)) * np.where(toxic, np.exp(clean) / chance, -1.0)[text_of]
         by_part = np.bincount(part, pull[sentence], minlength=len(weights)) - 0.5 * weights
-        by_bias = pull.sum()
-        speed += by_part ** 2
-        bias_speed += by_bias ** 2
-        weights += 0.5 * by_part / np.sqrt(speed)
-        bias += 0.2 * by_bias / np.sqrt(bias_speed)
-    return ToxicityModel(model.parts, weights, float(bias))
+        return (0.25 * weights @ weights - np.where(toxic, np.log(chance), clean).sum(),
+                -np.append(by_part, pull.sum()))
+
+    fitted = _minimise(loss, np.append(np.zeros(len(model.parts)), model.bias))
+    return ToxicityModel(model.parts, fitted[:-1], float(fitted[-1]))
 
 
 def _judge(model: ToxicityModel, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -182,8 +225,7 @@ def _judge(model: ToxicityModel, block: TextBlock) -> tuple[np.ndarray, np.ndarr
     words = Words(block, NO_LETTERS, lower=True)
     text, _, sentence = _sentences(block, words)
     z = model.sentence_scores(words, sentence, len(text))
-    chance = -np.expm1(-np.bincount(text, _softplus(z), minlength=block.size))
-    return (chance, np.bincount(text, minlength=block.size),
+    return (model.document_scores(text, z, block.size), np.bincount(text, minlength=block.size),
             np.bincount(text[z > 0], minlength=block.size))
 
 

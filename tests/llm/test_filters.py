@@ -95,6 +95,20 @@ def test_toxicity_generalises_and_points_at_sentences(labelled, odd_documents, n
     assert toxicity.score_toxicity(no_documents, model).count() == 0
 
 
+def test_length_alone_is_not_toxic(spark, labelled):
+    # Made-up texts of 10,000 sentences; one holds a single sentence with the made-up insult.
+    documents, labels = labelled
+    model = toxicity.fit_toxicity(documents, labels)
+    lines = [prose(100_000 + i, 8) + "." for i in range(10_000)]
+    insult = "you zwormabc and zwormde."
+    texts = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*lines[:5000], insult, *lines[5000:]]))],
+                                  "doc_id long, text string")
+    scores = {r.doc_id: r for r in toxicity.score_toxicity(texts, model).collect()}
+    assert [scores[i].n_sentences for i in (1, 2)] == [10_000, 10_001]
+    assert [scores[i].predicted for i in (1, 2)] == [0, 1]
+    assert [r.doc_id for r in toxicity.drop_toxic(texts, model).collect()] == [1]
+
+
 def test_quality_generalises(labelled, odd_documents, no_documents):
     documents, labels = labelled
     model = additive_model.fit_quality(documents, labels.where("doc_id % 3 != 0"))
