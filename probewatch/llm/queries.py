@@ -11,7 +11,7 @@ from probewatch.llm.bpe_tree import round_trip
 from probewatch.llm.exact_copies import find_copies
 from probewatch.llm.packing import pack_documents
 from probewatch.llm.samples import id_remainder
-from probewatch.llm.sharding import assign_shards
+from probewatch.llm.sharding import read_shards, write_shards
 from probewatch.llm.similar_texts import similar_texts
 from probewatch.llm.tables import read
 from probewatch.llm.token_counts import count_tokens
@@ -82,11 +82,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shard of every document, at most 64 MiB of text each."""
+    """Shard of every document as written, at most 64 MiB of text each."""
     documents = read(spark, tables_dir, "documents")
-    return (assign_shards(documents)
-            .select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                    "shard_bytes", "shard_rows"))
+    path = work_path(spark, "document-shards")
+    write_shards(documents, path)
+    rows = (read_shards(spark, path, documents.schema)
+            .select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")))
+    sizes = rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"))
+    return (rows.join(F.broadcast(sizes), "shard")
+            .select("doc_id", "shard", "n_bytes", "shard_bytes", "shard_rows"))
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ added later, the shards that grew too large split and all others stay as they ar
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from probewatch.llm.tables import stored
 
@@ -83,3 +84,9 @@ def write_shards(documents: DataFrame, path: str, limit: int = SHARD_BYTES) -> N
     """Write each shard as one folder ``shard=...`` below ``path``, which must not exist."""
     assigned = assign_shards(documents, limit).drop("shard_bytes", "shard_rows")
     assigned.repartition("shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all shards below ``path`` with their ``shard``; they were written with ``schema``."""
+    columns = [field for field in schema if field.name not in ("shard", "shard_bytes", "shard_rows")]
+    return spark.read.schema(StructType([*columns, StructField("shard", StringType())])).parquet(path)

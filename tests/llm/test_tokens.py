@@ -13,7 +13,7 @@ import tiktoken
 from odd_texts import odd_rows
 from tokenizers import Tokenizer
 
-from probewatch.llm import bpe_tree, packing, sharding, token_counts, training_order
+from probewatch.llm import bpe_tree, packing, queries, sharding, token_counts, training_order
 from probewatch.llm.word_cache import WordCache
 
 TEXTS = [text or "" for _, text, *_ in odd_rows()]
@@ -120,6 +120,17 @@ def test_shards_keep_their_limit(spark, odd_documents, no_documents):
     assert spark.read.parquet(path).count() == len(TEXTS)
 
 
+def test_document_shards_are_written_and_read_back(spark, tiny_tables, no_documents):
+    shards = queries.document_shards(spark, tiny_tables)
+    assert all("/shard=b" in path for path in shards.inputFiles())
+    documents = spark.read.parquet(f"{tiny_tables}/documents.parquet")
+    written = shards.select("doc_id", "n_bytes").collect()
+    assert sorted(written) == sorted(documents.selectExpr("doc_id", "octet_length(text)").collect())
+    path = tempfile.mkdtemp(prefix="shards-") + "/none"
+    sharding.write_shards(no_documents, path)
+    assert sharding.read_shards(spark, path, no_documents.schema).count() == 0
+
+
 def test_permutation_gives_each_number_one_slot():
     for size in (1, 2, 3, 17, 1000, 4097):
         slots = training_order.permute(np.arange(size), size, key=9)
