@@ -9,8 +9,11 @@ gap is at most ``max_gap_ms``. Linked addresses form groups (connected
 components). Addresses that probe for no named network carry no evidence and
 are left out.
 
-The predecessor search is one window pass over start and end events per name
-set (rows are addresses, not probes), so no pairs within a set are enumerated.
+The predecessor search is one window pass over start and end events (rows are
+addresses, not probes), so no pairs within a set are enumerated. Windows run per
+name set and time chunk, so a widespread network name does not bring all its
+addresses into one task. A chunk is as long as the longest hand-over gap: besides
+its own events it needs only the last address that ended in the chunk before it.
 """
 
 from __future__ import annotations
@@ -41,15 +44,22 @@ def handover_links(profiles: DataFrame, max_gap_ms: int = MAX_HANDOVER_MS) -> Da
     Starts sort before ends at the same instant, so an address never precedes
     itself and two addresses seen in the same second count as overlapping.
     """
-    keyed = profiles.withColumn("signature", F.sha2(F.array_join("ssids", "\u0001"), 256))
-    starts = keyed.select("signature", F.col("first_ts").alias("at"), F.lit(0).alias("kind"),
-                          F.col("co_mac").alias("mac"))
-    ends = keyed.select("signature", F.col("last_ts").alias("at"), F.lit(1).alias("kind"),
-                        F.col("co_mac").alias("mac"))
-    so_far = (Window.partitionBy("signature").orderBy("at", "kind", "mac")
+    chunk_ms = max(max_gap_ms, 1)
+    events = (profiles
+              .select(F.sha2(F.array_join("ssids", "\u0001"), 256).alias("signature"),
+                      F.col("co_mac").alias("mac"),
+                      F.explode(F.array(F.struct(F.col("first_ts").alias("at"), F.lit(0).alias("kind")),
+                                        F.struct(F.col("last_ts").alias("at"), F.lit(1).alias("kind"))))
+                      .alias("event"))
+              .select("signature", F.floor(F.col("event.at") / F.lit(chunk_ms)).cast("bigint").alias("chunk"),
+                      "event.at", "event.kind", "mac"))
+    carried = (events.where(F.col("kind") == 1).groupBy("signature", "chunk")
+               .agg(F.max(F.struct("at", "kind", "mac")).alias("last"))
+               .select("signature", (F.col("chunk") + 1).alias("chunk"), "last.*"))
+    so_far = (Window.partitionBy("signature", "chunk").orderBy("at", "kind", "mac")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ended = F.when(F.col("kind") == 1, F.struct(F.col("at").alias("t"), F.col("mac").alias("mac")))
-    events = starts.unionByName(ends).withColumn("prior", F.last(ended, ignorenulls=True).over(so_far))
+    events = events.unionByName(carried).withColumn("prior", F.last(ended, ignorenulls=True).over(so_far))
     return (events.where((F.col("kind") == 0) & F.col("prior").isNotNull())
             .select(F.col("prior.mac").alias("mac_a"), F.col("mac").alias("mac_b"),
                     (F.col("at") - F.col("prior.t")).alias("gap_ms"))

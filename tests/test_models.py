@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from probewatch.operators import behaviour, forecast, linking
 
 H = 3_600_000
@@ -73,3 +77,26 @@ def test_linking_follows_hand_overs_of_one_name_set(spark):
     groups = {r.co_mac[-2:]: (r.group_id[-2:], r.group_size)
               for r in linking.randomized_address_groups(probes).collect()}
     assert groups == {m: ("01", 4) for m in ("01", "02", "03", "04")}
+
+
+def test_linking_spreads_a_widespread_name_over_tasks(spark):
+    # Made-up randomised addresses that all probe for one network over two days.
+    rng = random.Random(3)
+    spans = [(f"A2:{i:04}", start, start + rng.choice([0, 20_000, 900_000, 5_000_000]))
+             for i, start in enumerate(rng.randrange(0, 2 * DAY, 10_000) for _ in range(400))]
+    profiles = spark.createDataFrame([(mac, ["Cafe"], a, b) for mac, a, b in spans],
+                                     "co_mac string, ssids array<string>, first_ts bigint, last_ts bigint")
+    expected = set()
+    for mac, start, _ in spans:
+        end, before = max(((b, m) for m, _, b in spans if b < start), default=(None, None))
+        if before and start - end <= linking.MAX_HANDOVER_MS:
+            expected.add((before, mac, start - end))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    was = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        links = linking.handover_links(profiles).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(coalesce, was)
+    assert len(links) == len(expected) and {tuple(r[:3]) for r in links} == expected
+    assert len({r.task for r in links}) > 1
