@@ -2,23 +2,24 @@
 
 ``build_track_history`` rebuilds the day-partitioned table from uploaded
 capture lines and probe-topic records; rerunning it replaces exactly the days
-it covers. ``TrackTable`` keeps a copy-on-write table that merges rollup
-batches (max signal, summed count) and records which batch ids it has taken,
-so applying batches in any order, or applying one twice, gives the same table.
+it covers. ``TrackTable`` merges rollup batches (max signal, summed count) day by
+day and records which batch ids each day has taken, so applying batches in any
+order, or applying one twice, gives the same table.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from probewatch.functions import probe_line as pl
-from probewatch.functions.timecols import utc_day
+from probewatch.functions.timecols import DAY_MS, utc_day
 from probewatch.operators import ingest, rollups
-from probewatch.session import work_path
+from probewatch.session import materialise, work_path
 from probewatch.sources import tables, topics
-from probewatch.sources.storage import list_dirs, table_exists
+from probewatch.sources.partitioned import PartitionedTable, partitions_of
 
 HISTORY_COLUMNS = ["day", "id_counter", "co_mac", "time", "qt_rssi", "qt_tracks"]
 
@@ -71,67 +72,83 @@ def build_track_history(capture: DataFrame, records: DataFrame, table: str,
 
 
 def track_seconds_table(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
-    """The history table from the stored capture lines and topic records."""
+    """The history table from the stored capture lines and topic records.
+
+    Rejected lines go to ``<table>-quarantine`` under a name of their own for each
+    ``tables_dir``, so runs over other folders keep theirs.
+    """
     target = table or work_path(spark, "track-history")
     return build_track_history(tables.capture_lines(spark, tables_dir),
                                tables.topic_records(spark, tables_dir), target,
-                               quarantine=f"{target}-quarantine")
+                               quarantine=f"{target}-quarantine",
+                               batch=hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
 
 
-POINT_SCHEMA = T.StructType([
-    T.StructField("id_counter", T.IntegerType()),
-    T.StructField("co_mac", T.StringType()),
-    T.StructField("time", T.LongType()),
-    T.StructField("qt_rssi", T.IntegerType()),
-    T.StructField("qt_tracks", T.LongType()),
-])
+POINT_COLUMNS = ["id_counter", "co_mac", "time", "qt_rssi", "qt_tracks"]
+# Rows with a batch id record that the day holds that batch; the others are its points.
+TRACK_TABLE_SCHEMA = "batch_id string, id_counter int, co_mac string, time long, qt_rssi int, qt_tracks long"
+EPOCH_DAY = "epoch_day"
 
 
 class TrackTable:
     """A merge-by-key table of track points that takes each batch id once.
 
-    Each merge writes a new version folder (``version=<n>``) holding the merged
-    points and the ids of every batch taken so far; readers use the newest
-    complete version. A merge that fails leaves the previous version current.
+    Points lie in one partition per UTC day, together with the ids of the batches
+    they came from, so a merge rewrites only days for which it has something new,
+    and one that stopped half-way is completed by repeating it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-
-    def _versions(self) -> list[int]:
-        prefix = "version="
-        return sorted(int(d[len(prefix):]) for d in list_dirs(self.spark, self.path)
-                      if d.startswith(prefix)
-                      and table_exists(self.spark, f"{self.path}/{d}/applied/_SUCCESS"))
+        self.table = PartitionedTable(spark, path, TRACK_TABLE_SCHEMA, EPOCH_DAY)
 
     def points(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], POINT_SCHEMA)
-        return self.spark.read.schema(POINT_SCHEMA).parquet(
-            f"{self.path}/version={versions[-1]}/points")
-
-    def applied(self) -> DataFrame:
-        versions = self._versions()
-        schema = T.StructType([T.StructField("batch_id", T.StringType())])
-        if not versions:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(
-            f"{self.path}/version={versions[-1]}/applied")
-
-    def merge(self, batches: DataFrame) -> None:
-        """Merge batches (batch_id, apply_no, point columns) not taken before.
+        return self.table.read().where("batch_id is null").select(*POINT_COLUMNS)
+
+    def merge(self, batches: DataFrame) -> list[int]:
+        """Merge batches (batch_id, apply_no, point columns) not taken before; return the days rewritten.
 
         A batch id that occurs with several ``apply_no`` values is taken from
         its first application only.
         """
-        versions = self._versions()
-        first = (batches.groupBy("batch_id").agg(F.min("apply_no").alias("apply_no")))
+        day = F.floor(F.col("time") / F.lit(DAY_MS)).alias(EPOCH_DAY)
+        batches = materialise(batches.select("batch_id", "apply_no", *POINT_COLUMNS, day), "track-batches")
+        first = batches.groupBy("batch_id").agg(F.min("apply_no").alias("apply_no"))
+        taken = (self.table.read(partitions_of(batches, EPOCH_DAY)).where("batch_id is not null")
+                 .select(EPOCH_DAY, "batch_id"))
         fresh = (batches.join(first, ["batch_id", "apply_no"], "left_semi")
-                 .join(self.applied(), "batch_id", "left_anti"))
-        merged = rollups.merge_track_points(
-            self.points().unionByName(fresh.select(*[f.name for f in POINT_SCHEMA.fields])))
-        target = f"{self.path}/version={(versions[-1] + 1) if versions else 0}"
-        merged.write.mode("overwrite").parquet(f"{target}/points")
-        (self.applied().unionByName(fresh.select("batch_id").distinct())
-         .write.mode("overwrite").parquet(f"{target}/applied"))
+                 .join(taken, [EPOCH_DAY, "batch_id"], "left_anti"))
+        changed = partitions_of(fresh, EPOCH_DAY)
+        if not changed:
+            return []
+        stored = self.table.read(changed)
+        points = rollups.merge_track_points(
+            stored.where("batch_id is null").select(*POINT_COLUMNS).union(fresh.select(*POINT_COLUMNS)))
+        ids = (stored.where("batch_id is not null").select("batch_id", EPOCH_DAY)
+               .union(fresh.select("batch_id", EPOCH_DAY).distinct()))
+        self.table.replace(points.withColumn(EPOCH_DAY, day).unionByName(ids, allowMissingColumns=True), changed)
+        return sorted(changed)
+
+
+# Quarantined lines are replayed once the monitor accepts the years they come from.
+REPLAY_YEARS = "20(?:1[5-9]|2[0-9])"
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str, table: str | None = None,
+                      years: str = REPLAY_YEARS) -> DataFrame:
+    """Recover quarantined lines of the accepted ``years`` and merge them into the history ``table``.
+
+    The history is a ``TrackTable`` that takes each line (file, number and text) once, so
+    lines set aside twice, or replayed again, add nothing. Lines that still cannot become
+    probes go to ``<table>-quarantine`` with their reason. Returns the recovered points.
+    """
+    target = table or work_path(spark, "replayed-history")
+    lines = ingest.dedup_capture_lines(tables.quarantined_lines(spark, tables_dir))
+    lines = materialise(ingest.classify_lines(lines, pattern=pl.valid_line_pattern(years)), "replayed-lines")
+    lines.where("reason is not null").write.mode("overwrite").parquet(f"{target}-quarantine")
+    line_id = F.sha2(F.concat_ws("\n", "file", F.col("line_no").cast("string"), "value"), 256)
+    probes = lines.where("reason is null").select(line_id.alias("batch_id"), *pl.probe_fields(F.col("value")))
+    batches = probes.select("batch_id", F.lit(0).alias("apply_no"), "id_counter", "co_mac",
+                            F.col("ts_timestamp").alias("time"), "qt_rssi", F.lit(1).cast("bigint").alias("qt_tracks"))
+    TrackTable(spark, target).merge(batches)
+    return (rollups.merge_track_points(batches).withColumn("day", utc_day(F.col("time")))
+            .select(*HISTORY_COLUMNS))

@@ -7,8 +7,9 @@ over history and its messages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from probewatch.operators import (alerts, behaviour, copresence, devices, forecast, ingest, linking,
+from probewatch.operators import (alerts, away, behaviour, copresence, devices, forecast, ingest, linking,
                                   rollups, visits, watchlist)
 from probewatch.plans.capture import probes, track_seconds
 from probewatch.session import materialise, work_path
@@ -19,6 +20,8 @@ DEFAULT_SENDER = "presence-monitor@example.org"
 DEFAULT_RECIPIENTS = ["resident-a@example.org", "resident-b@example.org",
                       "resident-c@example.org"]
 
+DEFAULT_RESIDENTS = ["resident_a", "resident_b", "resident_c", "lodger"]
+
 
 def device_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return devices.device_summary(probes(spark, tables_dir))
@@ -141,6 +144,14 @@ def alert_outbox(spark: SparkSession, tables_dir: str, outbox_path: str | None =
             .select("person", "ts_timestamp", "recipient", "subject", "body"))
 
 
+def unknown_visits_while_away(spark: SparkSession, tables_dir: str,
+                              residents: list[str] | None = None) -> DataFrame:
+    """Visits of unwatched devices that began, went on or ended while no resident was at home."""
+    homes = presence_intervals(spark, tables_dir).where(F.col("person").isin(*(residents or DEFAULT_RESIDENTS)))
+    strangers = watchlist.unknown_devices(track_seconds(spark, tables_dir), tables.watchlist(spark, tables_dir))
+    return away.visits_while_away(strangers, homes)
+
+
 def co_presence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copresence.co_presence_pairs(copresence.slots(probes(spark, tables_dir)))
 

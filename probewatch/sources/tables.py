@@ -45,6 +45,15 @@ SERIES_PAYLOADS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Capture lines that earlier ingest runs set aside.
+QUARANTINED_LINES = T.StructType([
+    T.StructField("quarantine_id", T.LongType()),
+    T.StructField("file", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("quarantined_at", T.TimestampType()),
+])
+
 # Devices whose return raises an alert.
 WATCHLIST = T.StructType([
     T.StructField("priority", T.IntegerType()),
@@ -57,6 +66,7 @@ SCHEMAS = {
     "uploads": UPLOADS,
     "topic_records": TOPIC_RECORDS,
     "series_payloads": SERIES_PAYLOADS,
+    "quarantined_lines": QUARANTINED_LINES,
     "watchlist": WATCHLIST,
 }
 
@@ -89,5 +99,9 @@ def series_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "series_payloads")
 
 
+def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "quarantined_lines")
+
+
 def watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "watchlist")
