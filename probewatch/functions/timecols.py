@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND_MS = 1_000
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
 
-def floor_to(ms: Column, step_ms: int) -> Column:
+def floor_to(ms: Column, step_ms: int | Column) -> Column:
     """Start of the step that holds ``ms`` (for example the minute or hour)."""
     return ms - F.pmod(ms, F.lit(step_ms))
 

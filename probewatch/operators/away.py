@@ -43,7 +43,7 @@ def visits_while_away(seconds: DataFrame, homes: DataFrame, gap_ms: int = VISIT_
     visits = (timeline.with_sessions(heard, ["co_mac"], "ts_timestamp", gap_ms)
               .groupBy("co_mac", F.col("session_start").alias("visit_start"))
               .agg(F.max("ts_timestamp").alias("visit_end"), F.max("qt_rssi").alias("max_rssi")))
-    covered = F.least("hi", "home_to") - F.greatest("lo", "home_from")
+    covered = F.when(F.col("home_from").isNotNull(), F.least("hi", "home_to") - F.greatest("lo", "home_from"))
     length = F.col("visit_end") - F.col("visit_start")
     return (by_hour(visits, "visit_start", "visit_end")
             .join(united(homes, "start_ts", "end_ts"), "hour_ms", "left")

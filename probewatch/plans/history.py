@@ -9,13 +9,14 @@ order, or applying one twice, gives the same table.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewatch.functions import probe_line as pl
-from probewatch.functions.timecols import DAY_MS, utc_day
+from probewatch.functions.timecols import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_to, utc_day
 from probewatch.operators import ingest, rollups
 from probewatch.session import materialise, work_path
 from probewatch.sources import tables, topics
@@ -85,9 +86,13 @@ def track_seconds_table(spark: SparkSession, tables_dir: str, table: str | None
 
 
 POINT_COLUMNS = ["id_counter", "co_mac", "time", "qt_rssi", "qt_tracks"]
-# Rows with a batch id record that the day holds that batch; the others are its points.
-TRACK_TABLE_SCHEMA = "batch_id string, id_counter int, co_mac string, time long, qt_rssi int, qt_tracks long"
+# Rows with a batch id record that the day holds that batch; the others are its points,
+# each standing for ``step_ms`` milliseconds.
+TRACK_TABLE_SCHEMA = ("batch_id string, id_counter int, co_mac string, time long, step_ms long, qt_rssi int, "
+                      "qt_tracks long")
 EPOCH_DAY = "epoch_day"
+# Oldest age in days at which points keep a step; points older than all are kept per hour.
+STEP_AGES = {SECOND_MS: 7, MINUTE_MS: 21}
 
 
 class TrackTable:
@@ -102,6 +107,7 @@ class TrackTable:
         self.table = PartitionedTable(spark, path, TRACK_TABLE_SCHEMA, EPOCH_DAY)
 
     def points(self) -> DataFrame:
+        """All points; those of coarsened days stand for a minute or an hour."""
         return self.table.read().where("batch_id is null").select(*POINT_COLUMNS)
 
     def merge(self, batches: DataFrame) -> list[int]:
@@ -121,13 +127,50 @@ class TrackTable:
         if not changed:
             return []
         stored = self.table.read(changed)
-        points = rollups.merge_track_points(
-            stored.where("batch_id is null").select(*POINT_COLUMNS).union(fresh.select(*POINT_COLUMNS)))
+        new = fresh.select(*POINT_COLUMNS).withColumn("step_ms", F.lit(SECOND_MS).cast("bigint"))
+        points = _merge_steps(stored.where("batch_id is null").select(*POINT_COLUMNS, "step_ms").union(new))
         ids = (stored.where("batch_id is not null").select("batch_id", EPOCH_DAY)
                .union(fresh.select("batch_id", EPOCH_DAY).distinct()))
         self.table.replace(points.withColumn(EPOCH_DAY, day).unionByName(ids, allowMissingColumns=True), changed)
         return sorted(changed)
 
+    def coarsen(self, today: datetime.date, ages: dict[int, int] | None = None) -> list[int]:
+        """Merge the points of aged days into longer steps; return the days rewritten.
+
+        Only days with points finer than their age allows are touched: those that have
+        just grown older, and coarser ones to which late points were added since.
+        """
+        age = F.lit((today - datetime.date(1970, 1, 1)).days) - F.col(EPOCH_DAY)
+        step = F.lit(HOUR_MS)
+        for length, oldest in sorted((ages or STEP_AGES).items(), reverse=True):
+            step = F.when(age <= oldest, length).otherwise(step)
+        too_fine = self.table.read().where(F.col("step_ms") < step)
+        changed = partitions_of(too_fine, EPOCH_DAY)
+        if changed:
+            stored = self.table.read(changed)
+            points = (stored.where("batch_id is null").withColumn("step_ms", step.cast("bigint"))
+                      .withColumn("time", floor_to(F.col("time"), F.col("step_ms"))))
+            merged = _merge_steps(points).withColumn(EPOCH_DAY, F.floor(F.col("time") / F.lit(DAY_MS)))
+            self.table.replace(merged.unionByName(stored.where("batch_id is not null"), allowMissingColumns=True), changed)
+        return sorted(changed)
+
+
+def _merge_steps(points: DataFrame) -> DataFrame:
+    """Points of the same sensor, device, time and step combined: max signal, summed count."""
+    return (points.groupBy("id_counter", "co_mac", "time", "step_ms")
+            .agg(F.max("qt_rssi").alias("qt_rssi"), F.sum("qt_tracks").alias("qt_tracks")))
+
+
+def history_retention(spark: SparkSession, tables_dir: str, today: datetime.date = datetime.date(2016, 4, 4),
+                      table: str | None = None) -> DataFrame:
+    """The history as kept on ``today``: per second at first, then per minute, then per hour."""
+    tracks = TrackTable(spark, table or work_path(spark, "retained-history"))
+    history = track_seconds_table(spark, tables_dir)
+    tracks.merge(history.select(F.col("day").cast("string").alias("batch_id"), F.lit(0).alias("apply_no"), *POINT_COLUMNS))
+    tracks.coarsen(today)
+    return (tracks.table.read().where("batch_id is null").withColumn("day", utc_day(F.col("time")))
+            .select("day", "id_counter", "co_mac", "time", "step_ms", "qt_rssi", "qt_tracks"))
+
 
 # Quarantined lines are replayed once the monitor accepts the years they come from.
 REPLAY_YEARS = "20(?:1[5-9]|2[0-9])"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probewatch.operators import (alerts, away, behaviour, copresence, devices, forecast, ingest, linking,
+from probewatch.operators import (alerts, anomalies, away, behaviour, copresence, devices, forecast, ingest, linking,
                                   rollups, visits, watchlist)
 from probewatch.plans.capture import probes, track_seconds
 from probewatch.session import materialise, work_path
@@ -165,6 +165,12 @@ def occupancy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_next_hour(forecast.hourly_occupancy(probes(spark, tables_dir)))
 
 
+def occupancy_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a sensor heard unusually many or few devices for that time of day, or none."""
+    return anomalies.unusual_hours(rollups.sensor_hourly_activity(probes(spark, tables_dir))
+                                   .select("id_counter", "hour_ms", "n_devices"))
+
+
 def device_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.behaviour_clusters(device_visits(spark, tables_dir))
 

@@ -281,3 +281,39 @@ SELECT id_counter, CAST((hour_ms // 86400000 + 3) % 7 + 1 AS INTEGER) AS weekday
        CAST((hour_ms % 86400000) // 3600000 AS INTEGER) AS hour,
        avg(n) AS mean_devices, max(n) AS max_devices, count(*) AS n_hours
 FROM dense GROUP BY 1, 2, 3"""
+
+UNKNOWN_VISITS_WHILE_AWAY_SQL = f"""
+WITH visited AS (WITH {_VISITS} SELECT * FROM visits),
+heard AS (WITH {CLASSIFIED_LINES_CTE} SELECT co_mac, ts_timestamp, qt_rssi FROM probes),
+homes AS (WITH {_INTERVALS} SELECT start_ts, end_ts FROM intervals
+          WHERE person IN ('resident_a', 'resident_b', 'resident_c', 'lodger')),
+begun AS (SELECT *, CASE WHEN start_ts <= max(end_ts) OVER (ORDER BY start_ts, end_ts
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS new FROM homes),
+numbered AS (SELECT *, sum(new) OVER (ORDER BY start_ts, end_ts) AS block FROM begun),
+blocks AS (SELECT min(start_ts) AS home_from, max(end_ts) AS home_to FROM numbered GROUP BY block),
+strangers AS (SELECT * FROM visited v
+              WHERE NOT EXISTS (SELECT 1 FROM watchlist w WHERE contains(v.co_mac, w.mac_pattern))
+                AND NOT EXISTS (SELECT 1 FROM blocks WHERE home_from <= visit_start AND home_to >= visit_end)),
+covered AS (SELECT co_mac, visit_start, sum(least(home_to, visit_end) - greatest(home_from, visit_start)) AS home_ms
+            FROM strangers JOIN blocks ON home_from < visit_end AND home_to > visit_start GROUP BY 1, 2)
+SELECT s.co_mac, s.visit_start, s.visit_end,
+       CAST(s.visit_end - s.visit_start - coalesce(any_value(c.home_ms), 0) AS BIGINT) AS away_ms,
+       max(h.qt_rssi) AS max_rssi
+FROM strangers s JOIN heard h ON h.co_mac = s.co_mac AND h.ts_timestamp BETWEEN s.visit_start AND s.visit_end
+LEFT JOIN covered c ON c.co_mac = s.co_mac AND c.visit_start = s.visit_start GROUP BY 1, 2, 3"""
+
+OCCUPANCY_ANOMALIES_SQL = f"""
+WITH {CLASSIFIED_LINES_CTE},
+hourly AS (SELECT id_counter, ts_timestamp - ts_timestamp % 3600000 AS hour_ms, count(DISTINCT co_mac) AS n
+           FROM probes GROUP BY 1, 2),
+judged AS (SELECT s.id_counter, h.hour_ms FROM (SELECT DISTINCT id_counter FROM hourly) s,
+                  (SELECT DISTINCT hour_ms FROM hourly) h),
+past AS (SELECT j.id_counter, j.hour_ms, p.n FROM judged j JOIN hourly p
+         ON p.id_counter = j.id_counter AND (j.hour_ms - p.hour_ms) % 86400000 = 0
+            AND j.hour_ms - p.hour_ms BETWEEN 86400000 AND 14 * 86400000),
+usual AS (SELECT id_counter, hour_ms, median(n) AS usual FROM past GROUP BY 1, 2 HAVING count(*) >= 7),
+spread AS (SELECT id_counter, hour_ms, any_value(usual) AS usual, greatest(median(abs(n - usual)), 1) AS spread
+           FROM past JOIN usual USING (id_counter, hour_ms) GROUP BY 1, 2)
+SELECT id_counter, hour_ms, coalesce(n, 0) AS n_devices, usual, spread,
+       abs(coalesce(n, 0) - usual) > 5 * spread AS unusual
+FROM spread LEFT JOIN hourly USING (id_counter, hour_ms)"""

@@ -11,9 +11,10 @@ from collections import Counter
 import duckdb
 import pytest
 
-from probewatch.plans import capture, capture_sql, presence, presence_sql, topics, topics_sql
+from probewatch.plans import (capture, capture_sql, erasure, history, history_sql, occupancy, presence,
+                              presence_sql, topics, topics_sql)
 
-TABLES = ["capture_lines", "uploads", "topic_records", "series_payloads", "watchlist"]
+TABLES = ["capture_lines", "uploads", "topic_records", "series_payloads", "quarantined_lines", "watchlist"]
 
 PAIRS = {
     "valid_lines": (capture.valid_lines, capture_sql.VALID_LINES_SQL),
@@ -69,6 +70,13 @@ PAIRS = {
     "co_presence_pairs": (presence.co_presence_pairs, presence_sql.CO_PRESENCE_PAIRS_SQL),
     "weekly_occupancy_profile": (presence.weekly_occupancy_profile,
                                  presence_sql.WEEKLY_OCCUPANCY_PROFILE_SQL),
+    "unknown_visits_while_away": (presence.unknown_visits_while_away,
+                                  presence_sql.UNKNOWN_VISITS_WHILE_AWAY_SQL),
+    "occupancy_anomalies": (presence.occupancy_anomalies, presence_sql.OCCUPANCY_ANOMALIES_SQL),
+    "quarantine_replay": (history.quarantine_replay, history_sql.QUARANTINE_REPLAY_SQL),
+    "history_retention": (history.history_retention, history_sql.HISTORY_RETENTION_SQL),
+    "occupancy_table_refresh": (occupancy.occupancy_table_refresh, history_sql.OCCUPANCY_TABLE_REFRESH_SQL),
+    "person_erasure": (erasure.person_erasure, history_sql.PERSON_ERASURE_SQL),
     "topic_sink": (topics.topic_sink, topics_sql.TOPIC_SINK_SQL),
     "route_by_key_suffix": (topics.route_by_key_suffix, topics_sql.ROUTE_BY_KEY_SUFFIX_SQL),
     "topic_retry_duplicates": (topics.topic_retry_duplicates, topics_sql.TOPIC_RETRY_DUPLICATES_SQL),
