@@ -44,9 +44,13 @@ VALID_LINE_PATTERN = valid_line_pattern()
 YEARS_CONF = "spark.probewatch.years"
 
 
-def session_pattern() -> str:
-    """The pattern for the years that the active session accepts."""
-    session = SparkSession.getActiveSession()
+def session_pattern(session: SparkSession | None = None) -> str:
+    """The pattern for the years that ``session`` (else the active one) accepts.
+
+    A thread that did not start the session has no active one, so jobs pass the
+    session of the table that they work on.
+    """
+    session = session or SparkSession.getActiveSession()
     years = session.conf.get(YEARS_CONF, None) if session else None
     return valid_line_pattern(years or DEFAULT_YEARS)
 

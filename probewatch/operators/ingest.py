@@ -20,13 +20,13 @@ LATE_AFTER_MS = 600_000
 def classify_lines(lines: DataFrame, value: str = "value",
                    pattern: str | None = None) -> DataFrame:
     """Add ``reason``: why a line cannot become a probe, null when it can."""
-    return lines.withColumn("reason", pl.reject_reason(F.col(value), pattern))
+    return lines.withColumn("reason", pl.reject_reason(F.col(value), pattern or pl.session_pattern(lines.sparkSession)))
 
 
 def valid_lines(lines: DataFrame, value: str = "value",
                 pattern: str | None = None) -> DataFrame:
     """Lines whose whole text matches the probe pattern; repeats stay."""
-    return lines.where(pl.is_valid_line(F.col(value), pattern))
+    return lines.where(pl.is_valid_line(F.col(value), pattern or pl.session_pattern(lines.sparkSession)))
 
 
 def rejected_lines(lines: DataFrame, value: str = "value",
@@ -44,7 +44,7 @@ def parse_probes(lines: DataFrame, carry: tuple[str, ...] = ("file", "line_no"),
     """
     keep = [c for c in carry if c in lines.columns]
     return (lines
-            .where(pl.reject_reason(F.col(value), pattern).isNull())
+            .where(pl.reject_reason(F.col(value), pattern or pl.session_pattern(lines.sparkSession)).isNull())
             .select(*keep, *pl.probe_fields(F.col(value))))
 
 
@@ -54,7 +54,7 @@ def ingest_audit(lines: DataFrame) -> DataFrame:
     One aggregation pass; counts are partial-aggregated on the map side, so a
     large file does not concentrate rows on one reducer.
     """
-    reason = pl.reject_reason(F.col("value"))
+    reason = pl.reject_reason(F.col("value"), pl.session_pattern(lines.sparkSession))
     return (lines.select("file", reason.alias("reason"))
             .groupBy("file")
             .agg(F.count(F.lit(1)).alias("n_lines"),
@@ -123,7 +123,7 @@ def capture_ingest(uploads: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
     read one stored table, so the uploads are read and checked once.
     """
     per_upload = materialise(file_lines_per_upload(uploads, lines).withColumn(
-        "valid", pl.is_valid_line(F.col("value"))), "checked-uploads")
+        "valid", pl.is_valid_line(F.col("value"), pl.session_pattern(lines.sparkSession))), "checked-uploads")
     published = per_upload.where("valid").drop("valid")
     quarantine = (per_upload.where(~F.col("valid"))
                   .select("upload_id", "file", "line_no", "value",

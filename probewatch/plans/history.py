@@ -56,7 +56,7 @@ def build_track_history(capture: DataFrame, records: DataFrame, table: str,
     running a batch again replaces its rejects and leaves those of others.
     """
     lines = history_lines(capture, records)
-    classified = lines.withColumn("reason", pl.reject_reason(F.col("value")))
+    classified = ingest.classify_lines(lines)
     if quarantine:
         (classified.where(F.col("reason").isNotNull()).withColumn("batch", F.lit(batch))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -2,29 +2,29 @@
 
 Layout under the store folder::
 
-    batches/series=<name>/day=<yyyy-mm-dd>/batch_no=<n>/part-*.parquet
-    compacted/series=<name>/day=<yyyy-mm-dd>/part-*.parquet   (batch_no kept as a column)
-
-Streaming jobs append one ``batch_no`` partition per micro-batch with dynamic
-partition overwrite, so writing a batch again replaces exactly that batch's
-files: a retried or replayed batch never duplicates points. Compaction rewrites
-each closed day into a few files under ``compacted/`` and never deletes batch
-files. Readers take a day's compacted rows and only those batch partitions the
-compacted copy does not yet hold, so they see every point once, whether a day
-is compacted, half-way through its rename, or not yet.
+    batches/series=<name>/batch_no=<n>/written=<token>/day=<yyyy-mm-dd>/part-*.parquet
+    compacted/series=<name>/day=<yyyy-mm-dd>/part-*.parquet   (batch_no and written kept as columns)
+
+Streaming jobs write each micro-batch into a folder of its own, so a retried or
+replayed batch replaces exactly what it wrote before, and a write costs the same
+however many batches came earlier. Every write has a new random token. Compaction
+rewrites each closed day into a few files under ``compacted/`` and never deletes
+batch files. Readers take a compacted copy of a batch if it has the token that the
+batch has now, and else the batch itself, so they see every point once, whether a
+day is compacted, half-way through its rename, or not yet.
 """
 
 from __future__ import annotations
 
 import datetime
-import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from probewatch.functions.timecols import DAY_MS, utc_day
-from probewatch.sources.storage import table_exists
+from probewatch.sources.storage import partition_folder, table_exists
 
 TRACK_POINT_FIELDS = [
     T.StructField("id_counter", T.IntegerType()),
@@ -33,9 +33,9 @@ TRACK_POINT_FIELDS = [
     T.StructField("qt_rssi", T.IntegerType()),
     T.StructField("qt_tracks", T.LongType()),
 ]
-# When the batch was written (epoch ms); of two copies of a batch the newer one counts.
-WRITTEN = T.StructField("written", T.LongType())
-KEYS = ["series", "day", "batch_no"]
+# The token of the write that a row comes from.
+WRITTEN = T.StructField("written", T.StringType())
+KEYS = ["series", "day", "batch_no", "written"]
 ROWS_PER_FILE = 5_000_000
 BATCHES_SCHEMA = T.StructType(TRACK_POINT_FIELDS + [
     WRITTEN,
@@ -63,56 +63,43 @@ def _compacted(store: str) -> str:
 def write_batch(points: DataFrame, store: str, series: str, batch_no: int) -> None:
     """Write one batch's points (id_counter, co_mac, time, qt_rssi, qt_tracks).
 
-    Replaces all that was stored for the batch before; other batches are
-    untouched. A day that the batch no longer has gets one row without a time,
-    which takes the place of its old rows and which readers skip.
-    An exception here fails the micro-batch, which Spark then retries or stops on.
+    Replaces all that was stored for the batch before; other batches are neither
+    read nor listed. An exception here fails the micro-batch, which Spark then
+    retries or stops on.
     """
-    spark = points.sparkSession
-    rows = points.select(*[F.col(f.name).cast(f.dataType) for f in TRACK_POINT_FIELDS],
-                         utc_day(F.col("time")).alias("day"))
-    if table_exists(spark, _batches(store)):
-        had = (_stored_batches(spark, store)
-               .where((F.col("series") == series) & (F.col("batch_no") == batch_no))
-               .select("day").distinct())
-        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in TRACK_POINT_FIELDS]
-        rows = rows.union(spark.createDataFrame(had.collect(), "day date").select(*blank, "day"))
-    (rows.withColumns({"written": F.lit(time.time_ns() // 1_000_000), "series": F.lit(series),
-                       "batch_no": F.lit(batch_no).cast("bigint")})
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*KEYS)
-     .parquet(_batches(store)))
+    (points.select(*[F.col(f.name).cast(f.dataType) for f in TRACK_POINT_FIELDS],
+                   F.lit(uuid.uuid4().hex).alias("written"), utc_day(F.col("time")).alias("day"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("written", "day")
+     .parquet(f"{_batches(store)}/{partition_folder('series', series)}/batch_no={batch_no}"))
 
 
 def _stored_batches(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(BATCHES_SCHEMA).parquet(_batches(store))
 
 
-def _not_compacted(spark: SparkSession, store: str) -> DataFrame:
-    """Keys of the batch partitions that are newer than their compacted copy, or have none."""
-    def newest(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*KEYS).agg(F.max("written").alias(name))
+def _split_batches(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
+    """Keys of the stored batches' days, and of those among them that have no compacted copy.
 
-    batches = newest(_stored_batches(spark, store), "written")
+    Batches are told apart by their folders; no column of their files is read.
+    """
+    batches = _stored_batches(spark, store).select(*KEYS).distinct()
     if not table_exists(spark, _compacted(store)):
-        return batches.select(*KEYS)
-    compacted = newest(spark.read.schema(COMPACTED_SCHEMA).parquet(_compacted(store)), "folded")
-    return (batches.join(compacted, KEYS, "left")
-            .where(F.col("folded").isNull() | (F.col("folded") < F.col("written"))).select(*KEYS))
+        return batches, batches
+    compacted = spark.read.schema(COMPACTED_SCHEMA).parquet(_compacted(store)).select(*KEYS).distinct()
+    return batches, batches.join(compacted, KEYS, "left_anti")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """Every stored point once: series, day, batch_no and the point's columns."""
     if not table_exists(spark, _batches(store)):
         return spark.createDataFrame([], BATCHES_SCHEMA).select(*STORE_COLUMNS)
-    batches = _stored_batches(spark, store)
+    points = _stored_batches(spark, store)
     if table_exists(spark, _compacted(store)):
-        fresh = _not_compacted(spark, store)
+        batches, fresh = _split_batches(spark, store)
         compacted = spark.read.schema(COMPACTED_SCHEMA).parquet(_compacted(store))
-        batches = (batches.join(fresh, KEYS, "left_semi")
-                   .unionByName(compacted.join(fresh, KEYS, "left_anti")))
-    return batches.where(F.col("time").isNotNull()).select(*STORE_COLUMNS)
+        points = (points.join(fresh, KEYS, "left_semi")
+                  .unionByName(compacted.join(batches, KEYS, "left_semi")))
+    return points.select(*STORE_COLUMNS)
 
 
 def _day_of(ms: int) -> datetime.date | None:
@@ -158,7 +145,7 @@ def compact_closed_days(spark: SparkSession, store: str,
         return []
     batches = _stored_batches(spark, store)
     latest = batches.agg(F.max("day")).first()[0]
-    changed = _not_compacted(spark, store).where(F.col("day") < F.lit(latest)) \
+    changed = _split_batches(spark, store)[1].where(F.col("day") < F.lit(latest)) \
         .select("series", "day").distinct()
     days = sorted({row.day for row in changed.collect()})
     if not days:

@@ -23,3 +23,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+# Characters that Spark writes as %XX in the folder names of partitions.
+ESCAPED_IN_FOLDERS = set("\"#%'*/:=?\\{[]^\x7f") | {chr(n) for n in range(1, 32)}
+
+
+def partition_folder(column: str, value: str) -> str:
+    """The folder name of a partition, as Spark writes and reads it."""
+    return f"{column}=" + "".join(f"%{ord(c):02X}" if c in ESCAPED_IN_FOLDERS else c for c in value)

@@ -63,12 +63,12 @@ def topic_lines(records: DataFrame, topics: str = PROBE_TOPICS) -> DataFrame:
                     utf8_text(F.col("value")).alias("value")))
 
 
-def record_reason(raw: Column) -> Column:
+def record_reason(raw: Column, pattern: str | None = None) -> Column:
     """Why a probe-topic record value yields no probe, or null when it does."""
     text = raw.cast("string")
     return (F.when(raw.isNull(), F.lit(NULL_VALUE))
             .when(~F.is_valid_utf8(text), F.lit(BAD_UTF8))
-            .otherwise(pl.reject_reason(text)))
+            .otherwise(pl.reject_reason(text, pattern)))
 
 
 def classify_records(records: DataFrame, topics: str = PROBE_TOPICS) -> DataFrame:
@@ -76,7 +76,7 @@ def classify_records(records: DataFrame, topics: str = PROBE_TOPICS) -> DataFram
     return (records.where(F.col("topic").isin(*topic_list(topics)))
             .select("topic", "partition", "offset", "timestamp",
                     F.col("value").cast("string").alias("line"),
-                    record_reason(F.col("value")).alias("reason")))
+                    record_reason(F.col("value"), pl.session_pattern(records.sparkSession)).alias("reason")))
 
 
 def quarantined_records(records: DataFrame, topics: str = PROBE_TOPICS) -> DataFrame:

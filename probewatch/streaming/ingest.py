@@ -39,7 +39,7 @@ def ingest_batch_function(out: str, brokers: str | None = None, topic: str = top
     """``foreachBatch`` over landed lines (upload_id, file, line_no, value)."""
 
     def process(lines: DataFrame, batch_no: int) -> None:
-        lines = lines.withColumn("valid", pl.is_valid_line(F.col("value"))).persist()
+        lines = lines.withColumn("valid", pl.is_valid_line(F.col("value"), pl.session_pattern(lines.sparkSession))).persist()
         valid = lines.where("valid")
         records = valid.select("upload_id", "file", "line_no",
                                F.lit(topic).alias("topic"),

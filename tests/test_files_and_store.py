@@ -106,10 +106,24 @@ def test_rewritten_batch_leaves_no_old_rows(spark):
 
     series_store.write_batch(points(spark, [(1, "A", 10 * day, -50, 2)]), store, "track_seconds", 0)
     assert stored() == ["A", "C"]
-    assert series_store.compact_closed_days(spark, store) == ["1970-01-11", "1970-01-12"]
+    # No batch has points on 12 January any more.
+    assert series_store.compact_closed_days(spark, store) == ["1970-01-11"]
     assert series_store.compact_closed_days(spark, store) == []
     assert stored() == ["A", "C"]
     series_store.write_batch(points(spark, [(1, "D", 11 * day, -50, 2)]), store, "track_seconds", 0)
     assert stored() == ["C", "D"]
     series_store.compact_closed_days(spark, store)
     assert stored() == ["C", "D"]
+
+
+def test_a_write_reads_and_lists_no_other_batch(spark):
+    store = tempfile.mkdtemp(prefix="store-")
+    name = "a/b = 100% [\u00e9]"
+    series_store.write_batch(points(spark, [(1, "A", 5, -50, 2)]), store, name, 0)
+    # Folders that no listing could get past.
+    broken = f"{store}/batches/series=other/batch_no=1/written=x/day=never/part-0.parquet"
+    write(broken, b"not parquet")
+    series_store.write_batch(points(spark, [(1, "B", 6, -50, 2)]), store, name, 1)
+    os.remove(broken)
+    found = series_store.read_store(spark, store).where(F.col("series") == name)
+    assert sorted(r.co_mac for r in found.collect()) == ["A", "B"]
