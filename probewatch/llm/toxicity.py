@@ -6,7 +6,10 @@ Fitting that to document labels finds the offending sentences by itself.
 
 A sentence without any telling word still has a small probability, which covers toxic
 training documents that no word explains. When documents are scored, each sentence counts
-only as far as it exceeds that background, so that length alone makes no text toxic.
+only as far as it exceeds that background. Now and then an ordinary sentence has words that
+are slightly suspicious. How much of this a clean text gathers per sentence is measured on
+held-back training texts and taken off, so that length alone makes no text toxic. Sentences
+that are clearly toxic always count in full.
 """
 
 from __future__ import annotations
@@ -29,6 +32,10 @@ MAX_PARTS = 4096
 MIN_SURPRISE = 4.0
 STEM_BYTES = range(4, 11)
 THRESHOLD = 0.7
+# Log-odds from which a sentence is clearly toxic, and how many times the faint suspicion
+# of clean texts is taken off.
+CLEAR = 2.0
+FAINT_MARGIN = 2.0
 
 # Continuation bytes belong to the letter they complete.
 NO_LETTERS = ~(LETTERS | (np.arange(256) >= 0x80))
@@ -67,11 +74,13 @@ def _parts(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """Weights of words and stems (by hash, sorted) and the bias of a sentence."""
+    """Weights of words and stems (by hash, sorted), the bias of a sentence, and what each
+    sentence of a clean text may add without being clearly toxic."""
 
     parts: np.ndarray
     weights: np.ndarray
     bias: float
+    faint: float = 0.0
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Where known parts occur: word number and part number."""
@@ -90,7 +99,9 @@ class ToxicityModel:
     def document_scores(self, text: np.ndarray, z: np.ndarray, count: int) -> np.ndarray:
         """Probability that each text is toxic, from the texts and log-odds of the sentences."""
         excess = np.maximum(_softplus(z) - _softplus(self.bias), 0)
-        return -np.expm1(-np.bincount(text, excess, minlength=count))
+        clear = np.bincount(text, np.where(z >= CLEAR, excess, 0), minlength=count)
+        faint = np.bincount(text, np.where(z < CLEAR, excess, 0) - self.faint, minlength=count)
+        return -np.expm1(-(clear + np.maximum(faint, 0)))
 
 
 def _softplus(z: np.ndarray) -> np.ndarray:
@@ -205,19 +216,31 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame,
     sentence = np.concatenate([s + b for s, b in zip(inside, base)]).astype(int)
     text_of = np.repeat(np.arange(len(sizes)), sizes)
 
-    def loss(weights_and_bias: np.ndarray) -> tuple[float, np.ndarray]:
-        """Negative log-likelihood of the labels with a penalty on large weights, and its gradient."""
-        weights, bias = weights_and_bias[:-1], weights_and_bias[-1]
-        z = bias + np.bincount(sentence, weights[part], minlength=len(text_of))
+    def log_odds(weights_and_bias: np.ndarray) -> np.ndarray:
+        return weights_and_bias[-1] + np.bincount(sentence, weights_and_bias[:-1][part], minlength=len(text_of))
+
+    def loss(weights_and_bias: np.ndarray, used: np.ndarray) -> tuple[float, np.ndarray]:
+        """Negative log-likelihood of the used labels with a penalty on large weights, and its gradient."""
+        weights, z = weights_and_bias[:-1], log_odds(weights_and_bias)
         clean = -np.bincount(text_of, _softplus(z), minlength=len(sizes))  # log P(no toxic sentence)
         chance = np.maximum(-np.expm1(clean), 1e-12)
-        pull = np.exp(-_softplus(-z)) * np.where(toxic, np.exp(clean) / chance, -1.0)[text_of]
+        pull = np.exp(-_softplus(-z)) * (used * np.where(toxic, np.exp(clean) / chance, -1.0))[text_of]
         by_part = np.bincount(part, pull[sentence], minlength=len(weights)) - 0.5 * weights
-        return (0.25 * weights @ weights - np.where(toxic, np.log(chance), clean).sum(),
+        return (0.25 * weights @ weights - used @ np.where(toxic, np.log(chance), clean),
                 -np.append(by_part, pull.sum()))
 
-    fitted = _minimise(loss, np.append(np.zeros(len(model.parts)), model.bias))
-    return ToxicityModel(model.parts, fitted[:-1], float(fitted[-1]))
+    def fit(used: np.ndarray) -> np.ndarray:
+        return _minimise(lambda x: loss(x, used), np.append(np.zeros(len(model.parts)), model.bias))
+
+    # Each half of the texts is judged by weights fitted to the other.
+    half, faint = np.arange(len(sizes)) % 2, []
+    for used in (half == 0, half == 1):
+        halved = fit(used.astype(float))
+        z = log_odds(halved)[~(used | toxic)[text_of]]
+        faint.append(np.maximum(_softplus(z[z < CLEAR]) - _softplus(halved[-1]), 0).sum())
+    fitted = fit(np.ones(len(sizes)))
+    per_sentence = sum(faint) / max(sizes[~toxic].sum(), 1)
+    return ToxicityModel(model.parts, fitted[:-1], float(fitted[-1]), float(FAINT_MARGIN * per_sentence))
 
 
 def _judge(model: ToxicityModel, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -11,7 +11,9 @@ import pytest
 from odd_texts import odd_rows, prose
 
 from probewatch.llm import additive_model, line_labels, toxicity
-from probewatch.llm.samples import labelled_sample
+from probewatch.llm.queries import toxicity_model
+from probewatch.llm.samples import id_remainder, labelled_sample
+from probewatch.llm.tables import read
 
 
 def base_counts(text: str | None) -> tuple:
@@ -109,6 +111,25 @@ def test_length_alone_is_not_toxic(spark, labelled):
     assert [r.doc_id for r in toxicity.drop_toxic(texts, model).collect()] == [1]
 
 
+def test_joined_clean_documents_stay_clean(spark, data_root):
+    """Stored texts labelled clean, joined to 10,000 and more than 100,000 sentences."""
+    documents, labels = (read(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
+    model = toxicity_model(spark, documents, f"{data_root}/sf0.1")
+    labelled = documents.join(labels, "doc_id")
+    held_out = id_remainder("doc_id", 3) == 1
+    clean = [r.text for r in labelled.where("toxic = 0").where(held_out).orderBy("doc_id").select("text").collect() if r.text]
+    judged = toxicity.score_toxicity(labelled.where("toxic = 1").where(held_out), model)
+    assert judged.agg({"predicted": "avg"}).first()[0] >= 0.77
+    insult = toxicity.toxic_sentences(labelled.where("toxic = 1"), model, 0.99).orderBy("score", ascending=False).first().sentence
+    short = "\n".join(clean[:len(clean) // 4])
+    long = "\n".join(clean * 3)
+    texts = [short, long, f"{short}\n{insult}.\n{short}", f"{long}\n{insult}."]
+    scores = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    found = {r.doc_id: r for r in scores.collect()}
+    assert found[0].n_sentences > 10_000 and found[1].n_sentences > 100_000
+    assert [found[i].predicted for i in range(4)] == [0, 0, 1, 1]
+
+
 def test_quality_generalises(labelled, odd_documents, no_documents):
     documents, labels = labelled
     model = additive_model.fit_quality(documents, labels.where("doc_id % 3 != 0"))
