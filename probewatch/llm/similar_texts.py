@@ -50,7 +50,10 @@ SPARE_SIZE = 16
 FIRST_KEYS = 8
 
 SET_SCHEMA = "doc_id long, n_shingles long, set_sum long, set_mix long, shingle long, texts long"
-KEY_SCHEMA = "key long, doc_id long, size int, rest int, need int, common boolean"
+# ``about`` packs the set's size, the rest behind the key, the need and whether the key is
+# made of common shingles, as these rows are the bulk of what is shuffled.
+KEY_SCHEMA = "key long, doc_id long, about long"
+SIZE, REST, NEED, COMMON = "({}about >> 32)", "((({}about >> 4) & 268435455) - 8)", "(({}about >> 1) & 7)", "({}about % 2 = 1)"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -194,16 +197,29 @@ def _shared_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
                 new = _first_of_equals(*_digests(text, hashes, sizes), known)
                 here = new[text]
                 owner, keys, rest, pair, need = _index_keys(text[here], hashes[here], sizes * new, frequent.value)
+                about = sizes[owner] << 32 | (rest + 8) << 4 | need[owner] << 1 | pair
                 yield pa.record_batch({"key": keys.view(np.int64), "doc_id": ids[first + owner],
-                                       "size": sizes[owner].astype(np.int32),
-                                       "rest": rest.astype(np.int32),
-                                       "need": need[owner].astype(np.int32), "common": pair})
+                                       "about": about.astype(np.int64)})
 
     keys = documents.select("doc_id", "text").mapInArrow(index, KEY_SCHEMA)
     # Lists of rare shingles are short, so one task can count each. Keys made of common
     # ones may belong to very many texts; they stay, and the id spreads them.
-    count = F.expr("count(1) over (partition by key, if(common, doc_id, null))")
-    return keys.withColumn("n", count).where((F.col("n") > 1) | F.col("common")).drop("n")
+    common = COMMON.format("")
+    count = F.expr(f"count(1) over (partition by key, if({common}, doc_id, null))")
+    return keys.withColumn("n", count).where(f"n > 1 or {common}").drop("n")
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, behind their length in bytes; null counts as empty."""
+    for batch in batches:
+        texts = [(text or "").encode() for text in batch.column("text").to_pylist()]
+        packed = [len(text).to_bytes(8, "little") + pa.compress(text, "zstd", asbytes=True) for text in texts]
+        yield pa.record_batch({"doc_id": batch.column("doc_id"), "packed": pa.array(packed, pa.binary())})
+
+
+def _unpack(packed: pa.Array) -> pa.Array:
+    return pa.array([pa.decompress(text[8:], int.from_bytes(text[:8], "little"), "zstd", asbytes=True).decode()
+                     for text in packed.to_pylist()], pa.large_string())
 
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -220,7 +236,7 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 part = batch.slice(at, 256)
                 rows, hashes = [], []
                 for side in ("text_a", "text_b"):
-                    for first, text, found, _ in shingle_sets(part.column(side)):
+                    for first, text, found, _ in shingle_sets(_unpack(part.column(side))):
                         rows.append(first + text)
                         hashes.append(found)
                 row = np.concatenate(rows)
@@ -229,8 +245,8 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 yield pa.record_batch({"a": part.column("a"), "b": part.column("b"), "shared": shared,
                                        "joined": np.bincount(row, minlength=part.num_rows) - shared})
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = (texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    left = texts.select(F.col("doc_id").alias("a"), F.col("packed").alias("text_a"))
+    right = (texts.select(F.col("doc_id").alias("b"), F.col("packed").alias("text_b"))
              .join(pairs.select("b"), "b", "left_semi"))
     return (pairs.join(left, "a").join(right, "b")
             .select("a", "b", "text_a", "text_b")
@@ -238,9 +254,11 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 # What two sets must share to be linked, against what can lie behind a common key.
-MAY_LINK = f"({{}}rest + {SPARE}) * {100 + THRESHOLD_PERCENT} >= {THRESHOLD_PERCENT} * (a.size + b.size)"
-POSSIBLE = f"{MAY_LINK.format('a.')} and {MAY_LINK.format('b.')}"
-ENOUGH = "if(least(a.need, b.need) = 0, 1, greatest(a.need, b.need))"
+SIZES = f"({SIZE.format('a.')} + {SIZE.format('b.')})"
+POSSIBLE = (f"(least({REST.format('a.')}, {REST.format('b.')}) + {SPARE}) * {100 + THRESHOLD_PERCENT} "
+            f">= {THRESHOLD_PERCENT} * {SIZES}")
+NEEDS = f"{NEED.format('a.')}, {NEED.format('b.')}"
+ENOUGH = f"if(least({NEEDS}) = 0, 1, greatest({NEEDS}))"
 LINKED = f"100 * shared >= {THRESHOLD_PERCENT} * joined"
 
 
@@ -269,11 +287,12 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     involved = stored(keys.select("doc_id").distinct(), "involved-ids")
     if involved.count() <= MAX_BROADCAST_IDS:  # else both sides are shuffled
         involved = F.broadcast(involved)
-    texts = stored(documents.join(involved, "doc_id", "left_semi"), "involved-texts")
+    texts = stored(documents.join(involved, "doc_id", "left_semi").mapInArrow(_pack, "doc_id long, packed binary"),
+                   "involved-texts")
 
     # Each text is compared with the likely original that it shares most keys with.
     hubs = (keys.groupBy("key").agg(F.count("*").alias("n"), F.max_by(
-        F.struct("doc_id", "size", "rest"), F.struct(F.expr("rest / size"), -F.col("doc_id"))).alias("hub"))
+        F.struct("doc_id", "about"), F.struct(F.expr(f"{REST} / {SIZE}".replace("{}", "")), -F.col("doc_id"))).alias("hub"))
             .where("n > 1").select("key", "hub.*"))
     nearest = (keys.alias("a").join(hubs.alias("b"), "key").where(POSSIBLE).where("a.doc_id != b.doc_id")
                .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
@@ -281,7 +300,7 @@ def similar_texts(documents: DataFrame) -> DataFrame:
                .groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")))
     by_hub = stored(_compare(nearest, texts), "hub-distances")
     links = stored(links.union(by_hub.where(LINKED).select("a", "b")), "links")
-    labels = connected_components(links, "a", "b")
+    labels = stored(connected_components(links, "a", "b"), "components")
 
     repeated = sets.groupBy("doc_id").count().where("count > 1")
     late = _compare(_open_pairs(keys, labels, by_hub, repeated), texts)
@@ -304,13 +323,13 @@ def _open_pairs(keys: DataFrame, labels: DataFrame, by_hub: DataFrame, repeated:
     far = by_hub.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"),
                         F.expr("1 - shared / joined").alias("far"))
     named = (keys.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .withColumn("label", F.coalesce("label", "doc_id")).join(far, "doc_id", "left"))
+             .withColumn("label", F.coalesce("label", "doc_id")))
     largest = (named.groupBy("key", "label").agg(F.count("*").alias("n"))
                .groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("largest"),
                                    F.count("*").alias("components")).where("components > 1"))
-    mixed = stored(named.join(largest.drop("components"), "key"), "mixed-lists")
+    mixed = stored(named.join(largest.drop("components"), "key").join(far, "doc_id", "left"), "mixed-lists")
     # Single shingles in the order in which all sets are read (by unsigned hash), then pairs.
-    order = F.struct("common", F.expr("key ^ (-9223372036854775807 - 1)").alias("place"), "key")
+    order = F.struct(F.expr(COMMON.format("")), F.expr("key ^ (-9223372036854775807 - 1)").alias("place"), "key")
     first = mixed.groupBy("doc_id").agg(
         F.slice(F.array_sort(F.collect_set(order)), 1, FIRST_KEYS).getField("key").alias("first"))
     mixed = mixed.join(first.join(repeated, "doc_id", "left_anti"), "doc_id", "left")
