@@ -18,17 +18,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from probewatch.functions.timecols import HOUR_MS, floor_to
+from probewatch.functions.timecols import DAY_MS, HOUR_MS, floor_to
 from probewatch.session import materialise
 
 SEASON_DAYS = 7
+# A single hour with probes this far from all others of its sensor comes from a wrong clock.
+LONELY_MS = 14 * DAY_MS
+
+
+def without_lonely_hours(counts: DataFrame) -> DataFrame:
+    """``counts`` without single hours more than ``LONELY_MS`` from all others of their sensor.
+
+    A misdated probe would otherwise stretch its sensor's span over years. A sensor
+    that has only such hours keeps them.
+    """
+    hours = Window.partitionBy("id_counter").orderBy("hour_ms")
+    near = ((F.col("hour_ms") - F.lag("hour_ms").over(hours) <= LONELY_MS)
+            | (F.lead("hour_ms").over(hours) - F.col("hour_ms") <= LONELY_MS))
+    return (counts.withColumn("near", F.coalesce(near, F.lit(False)))
+            .withColumn("any_near", F.max("near").over(Window.partitionBy("id_counter")))
+            .where("near or not any_near").drop("near", "any_near"))
 
 
 def hourly_occupancy(probes: DataFrame) -> DataFrame:
     """(id_counter, hour_ms, n_devices) for every hour of every sensor's active span."""
     counts = (probes.groupBy("id_counter", floor_to(F.col("ts_timestamp"), HOUR_MS).alias("hour_ms"))
               .agg(F.count_distinct("co_mac").alias("n_devices")))
-    counts = materialise(counts, "hourly-counts")
+    counts = materialise(without_lonely_hours(counts), "hourly-counts")
     spans = counts.groupBy("id_counter").agg(F.min("hour_ms").alias("lo"), F.max("hour_ms").alias("hi"))
     grid = spans.select("id_counter", F.explode(F.sequence("lo", "hi", F.lit(HOUR_MS))).alias("hour_ms"))
     return (grid.join(counts, ["id_counter", "hour_ms"], "left")

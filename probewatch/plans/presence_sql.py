@@ -271,8 +271,13 @@ GROUP BY 1, 2 HAVING count(*) >= 10"""
 
 WEEKLY_OCCUPANCY_PROFILE_SQL = f"""
 WITH {CLASSIFIED_LINES_CTE},
-counts AS (SELECT id_counter, ts_timestamp - ts_timestamp % 3600000 AS hour_ms,
-                  count(DISTINCT co_mac) AS n FROM probes GROUP BY 1, 2),
+heard AS (SELECT id_counter, ts_timestamp - ts_timestamp % 3600000 AS hour_ms,
+                 count(DISTINCT co_mac) AS n FROM probes GROUP BY 1, 2),
+judged AS (SELECT *, coalesce(hour_ms - lag(hour_ms) OVER w <= 1209600000, false)
+                     OR coalesce(lead(hour_ms) OVER w - hour_ms <= 1209600000, false) AS near
+           FROM heard WINDOW w AS (PARTITION BY id_counter ORDER BY hour_ms)),
+counts AS (SELECT id_counter, hour_ms, n FROM judged j
+           WHERE near OR NOT EXISTS (SELECT 1 FROM judged o WHERE o.id_counter = j.id_counter AND o.near)),
 spans AS (SELECT id_counter, min(hour_ms) AS lo, max(hour_ms) AS hi FROM counts GROUP BY 1),
 grid AS (SELECT id_counter, unnest(generate_series(lo, hi, 3600000)) AS hour_ms FROM spans),
 dense AS (SELECT g.id_counter, g.hour_ms, coalesce(c.n, 0) AS n

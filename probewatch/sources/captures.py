@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from probewatch.session import ship_package
+from probewatch.session import materialise, ship_package
 
 GZIP_GLOB = "*.gz"
 GZIP_STEP = 1 << 16
@@ -157,10 +157,44 @@ def gzip_faults(spark: SparkSession, root: str) -> DataFrame:
             .select("file", "fault"))
 
 
+def scan_folder(spark: SparkSession, root: str, faults: str) -> DataFrame:
+    """The lines of ``read_gzip_lines``; damaged files are reported in the table ``faults``.
+
+    Every file is read and decoded once for both. The report has ``file``, ``fault``
+    and ``n_lines``, the lines read before the fault.
+    """
+    decoded = materialise(read_gzip_files(spark, root), "decoded-files")
+    fault_report(decoded).write.parquet(faults)
+    return file_lines(decoded).select("file", "value")
+
+
+# What can be wrong with a file.
+CUT_OFF, NOT_GZIP, BAD_CHECKSUM, BROKEN = "cut_off", "not_gzip", "bad_checksum", "broken"
+
+
+def fault_report(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Damaged ones of ``decoded`` files: the kind of fault and the lines that could be read."""
+    kind = (F.when(F.col("fault").contains("truncated"), CUT_OFF)
+            .when(F.col("fault").contains("incorrect header check"), NOT_GZIP)
+            .when(F.col("fault").rlike("incorrect (data|length) check"), BAD_CHECKSUM).otherwise(BROKEN))
+    return (decoded.where(F.col("fault").isNotNull())
+            .select(*keep, "file", kind.alias("fault"), F.size("lines").cast("bigint").alias("n_lines")))
+
+
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1,
                  clean_source: str | None = None, archive_dir: str | None = None) -> DataFrame:
     """Stream (upload_id, file, line_no, value) from uploads as they land, oldest first.
 
+    Takes the options of ``read_landed_files``, which also tells damaged uploads.
+    """
+    files = read_landed_files(spark, landing, max_files_per_trigger, clean_source, archive_dir)
+    return file_lines(files, keep=("upload_id",)).select("upload_id", "file", "line_no", "value")
+
+
+def read_landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int = 1,
+                      clean_source: str | None = None, archive_dir: str | None = None) -> DataFrame:
+    """Stream (upload_id, file, lines, fault) of uploads as they land, oldest first.
+
     ``max_files_per_trigger`` uploads go into one micro-batch. ``clean_source``
     (``archive`` with ``archive_dir``, or ``delete``) lets Spark move or remove
     a landed file once its batch is committed; the default leaves files alone.
@@ -176,10 +210,9 @@ def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int =
             reader = reader.option("sourceArchiveDir", archive_dir)
     decoded = decoded_files(reader.load(landing), landing)
     parts = r"^upload_id=(-?[0-9]+)/(.*)$"
-    return file_lines(decoded).select(
+    return decoded.select(
         F.regexp_extract("file", parts, 1).cast("bigint").alias("upload_id"),
-        F.regexp_extract("file", parts, 2).alias("file"),
-        "line_no", "value")
+        F.regexp_extract("file", parts, 2).alias("file"), "lines", "fault")
 
 
 def landed_path(landing: str, upload_id: int, file: str) -> str:

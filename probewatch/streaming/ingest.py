@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from probewatch.functions import probe_line as pl
-from probewatch.sources import topics
+from probewatch.sources import captures, topics
 from probewatch.streaming import common
 
 PUBLISHED_SCHEMA = T.StructType([T.StructField("upload_id", T.LongType()),
@@ -71,6 +71,48 @@ def capture_ingest_stream(lines: DataFrame, out: str, checkpoint: str,
     return common.start(lines.writeStream.foreachBatch(fn), checkpoint, available_now)
 
 
+LANDED_SCHEMA = T.StructType([T.StructField("upload_id", T.LongType()),
+                              T.StructField("file", T.StringType()),
+                              T.StructField("line_no", T.IntegerType()),
+                              T.StructField("value", T.StringType())])
+FAULT_SCHEMA = T.StructType([T.StructField("upload_id", T.LongType()),
+                             T.StructField("file", T.StringType()),
+                             T.StructField("fault", T.StringType()),
+                             T.StructField("n_lines", T.LongType())])
+
+
+def landed_lines_stream(files: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Write the lines of landed ``files`` (``sources.captures.read_landed_files``) and the faults found.
+
+    Lines before a fault are passed on like all others. An upload's faults are written
+    with its lines, before Spark may archive the file.
+    """
+    def process(batch: DataFrame, batch_no: int) -> None:
+        batch = batch.persist()
+        lines = captures.file_lines(batch, keep=("upload_id",))
+        common.write_batch_output(lines, f"{out}/lines", batch_no)
+        common.write_batch_output(captures.fault_report(batch, keep=("upload_id",)), f"{out}/faults", batch_no)
+        batch.unpersist()
+
+    return common.start(files.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def read_landed_lines(spark, out: str) -> DataFrame:
+    return common.read_batch_outputs(spark, f"{out}/lines", LANDED_SCHEMA)
+
+
+def read_faults(spark, out: str) -> DataFrame:
+    return common.read_batch_outputs(spark, f"{out}/faults", FAULT_SCHEMA)
+
+
+def damaged_uploads(faults: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Each damaged upload with the first sound upload of its file, null if it must be sent again."""
+    sound = (uploads.join(faults.select("upload_id"), "upload_id", "left_anti").groupBy("file")
+             .agg(F.min(F.struct("received_at", "upload_id")).getField("upload_id").alias("sound_upload_id")))
+    return (faults.select("upload_id", "file", "fault", "n_lines").join(sound, "file", "left")
+            .select("upload_id", "file", "fault", "n_lines", "sound_upload_id"))
+
+
 def read_published(spark, out: str) -> DataFrame:
     return common.read_batch_outputs(spark, f"{out}/published", PUBLISHED_SCHEMA)
 

@@ -127,3 +127,18 @@ def test_a_write_reads_and_lists_no_other_batch(spark):
     os.remove(broken)
     found = series_store.read_store(spark, store).where(F.col("series") == name)
     assert sorted(r.co_mac for r in found.collect()) == ["A", "B"]
+
+
+def test_a_scan_reports_damaged_files(spark):
+    root, faults = tempfile.mkdtemp(prefix="captures-"), tempfile.mkdtemp(prefix="faults-") + "/table"
+    whole = gzip.compress(b"".join(b"line %d\n" % (i * 7919 % 1009) for i in range(5000)))
+    # Made-up damage of each kind.
+    write(f"{root}/a/sound.gz", whole)
+    write(f"{root}/a/cut.gz", whole[:len(whole) // 2])
+    write(f"{root}/b/page.gz", b"<html></html>")
+    write(f"{root}/b/sum.gz", whole[:-8] + bytes([whole[-8] ^ 1]) + whole[-7:])
+    n_lines = Counter(r.file for r in captures.scan_folder(spark, root, faults).collect())
+    report = {r.file: (r.fault, r.n_lines) for r in spark.read.parquet(faults).collect()}
+    assert report == {"a/cut.gz": ("cut_off", n_lines["a/cut.gz"]), "b/page.gz": ("not_gzip", 0),
+                      "b/sum.gz": ("bad_checksum", 5000)}
+    assert n_lines["a/sound.gz"] == n_lines["b/sum.gz"] == 5000 > n_lines["a/cut.gz"] > 0

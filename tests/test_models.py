@@ -8,7 +8,7 @@ import pandas as pd
 
 from pyspark.sql import functions as F
 
-from probewatch.operators import behaviour, forecast, linking
+from probewatch.operators import behaviour, copresence, forecast, linking
 
 H = 3_600_000
 DAY = 86_400_000
@@ -100,3 +100,27 @@ def test_linking_spreads_a_widespread_name_over_tasks(spark):
         spark.conf.set(coalesce, was)
     assert len(links) == len(expected) and {tuple(r[:3]) for r in links} == expected
     assert len({r.task for r in links}) > 1
+
+
+def test_a_misdated_probe_changes_no_other_hour(spark):
+    rows = [(s, f"M{h % 7}", h * H) for s in (1, 2) for h in range(0, 24 * 9) if h % 5]
+    schema = "id_counter int, co_mac string, ts_timestamp long"
+
+    def results(extra):
+        hourly = forecast.hourly_occupancy(spark.createDataFrame(rows + extra, schema)).persist()
+        return [sorted(map(tuple, job(hourly).collect())) for job in (forecast.forecast_next_hour, forecast.weekly_profile)]
+
+    assert results([(1, "M1", 3 * 365 * DAY), (2, "M1", -365 * DAY)]) == results([])
+    assert forecast.hourly_occupancy(spark.createDataFrame([(1, "M", 0)], schema)).count() == 1
+
+
+def test_groups_are_linked_through_shared_minutes(spark):
+    minute = 60_000
+    # A and B share 12 minutes, B and C 11 others, D and E 9, F and G 10 at another sensor.
+    heard = [(1, m, d) for m in range(12) for d in "AB"] + [(1, m, d) for m in range(20, 31) for d in "BC"]
+    heard += [(1, m, d) for m in range(40, 49) for d in "DE"] + [(2, m, d) for m in range(10) for d in "FG"]
+    slots = spark.createDataFrame([(s, m * minute, d) for s, m, d in heard], "id_counter int, minute_ms long, co_mac string")
+    groups = copresence.co_presence_groups(slots, hub_share=1.0).collect()
+    assert sorted(tuple(r) for r in groups) == [("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("F", "F", 2), ("G", "F", 2)]
+    without_hub = copresence.co_presence_groups(slots, hub_share=0.5).collect()
+    assert sorted(r.co_mac for r in without_hub) == ["F", "G"]

@@ -79,3 +79,26 @@ def test_previous_carries_columns_across_empty_chunks(spark):
     rows = timeline.with_previous(df, ["k"], "t", carry=["v"], chunk_ms=100).orderBy("t").collect()
     assert [(r.prev_t, r.prev_v) for r in rows] == [(None, None), (5, 1), (9000, 2)]
     assert timeline.with_previous(df, ["k"], "t").where(F.col("prev_t").isNull()).count() == 1
+
+
+def test_publishing_waits_for_the_leader_only(spark, monkeypatch):
+    """The options that reach the writer; no broker takes part."""
+    written = {}
+
+    class Writer:
+        def format(self, name):
+            written["format"] = name
+            return self
+
+        def option(self, name, value):
+            written[name] = value
+            return self
+
+        def save(self):
+            written["saved"] = True
+
+    records = topics.sink_records(spark.createDataFrame([("a line",)], "value string"))
+    monkeypatch.setattr(type(records), "write", property(lambda _: Writer()))
+    topics.publish(records, "broker:9092")
+    assert written == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "kafka.acks": "1", "saved": True}
+    assert records.columns == ["topic", "key", "value"]
