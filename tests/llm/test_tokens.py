@@ -154,3 +154,20 @@ def test_training_order_holds_all_tokens_and_resumes(spark, odd_documents, no_do
     nothing = training_order.token_sequences(no_documents, path)
     assert training_order.write_training_order(nothing, f"{out}/b", key=5) == 0
     assert training_order.read_training_order(spark, f"{out}/b").count() == 0
+
+
+def test_each_sequence_holds_its_documents_tokens(spark, odd_documents, vocabularies):
+    library, end = Tokenizer.from_file(f"{vocabularies}/byte_bpe_50k.json"), 50256
+    library.encode_special_tokens = True
+    texts = {i: library.encode(text or "", add_special_tokens=False).ids + [end]
+             for i, text, *_ in odd_rows() if i not in (None, 8)}
+    checked = 0
+    sequences = training_order.token_sequences(odd_documents, f"{vocabularies}/byte_bpe_50k.tiktoken", tokens=64)
+    for row in sequences.collect():
+        ids = np.frombuffer(row.ids, "<u2").tolist()
+        assert len(ids) == 64 and ids[row.n_tokens:] == [end] * (64 - row.n_tokens)
+        if row.doc_id in texts:
+            own = texts[row.doc_id][row.start:row.start + 64]
+            assert own and ids[:len(own)] == own
+            checked += 1
+    assert checked > 100
