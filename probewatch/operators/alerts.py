@@ -8,7 +8,7 @@ in it, and the previous bucket's value is compared with it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,26 @@ def presence_intervals(matches: DataFrame, gap_ms: int = ARRIVAL_GAP_MS) -> Data
             .agg(F.max("ts_timestamp").alias("end_ts"), F.sum("n").alias("n_sightings")))
 
 
+def audit_alarm(intervals: DataFrame, alarms: DataFrame, batches: DataFrame) -> DataFrame:
+    """What the live alarm made of each presence interval: alerts raised, and how late the first one was.
+
+    ``alarms`` has ``person``, ``ts_timestamp`` and ``batch_no``, ``batches`` the ``received_at`` of
+    each ``batch_no``. An alert belongs to its person's last interval that had begun by then;
+    both are put in one order in time, so nothing is paired.
+    """
+    begun = intervals.select("person", F.col("start_ts").alias("at"), "start_ts", F.lit(None).cast("bigint").alias("batch_no"))
+    raised = alarms.select("person", F.col("ts_timestamp").alias("at"), F.lit(None).cast("bigint").alias("start_ts"), "batch_no")
+    in_time = Window.partitionBy("person").orderBy("at", F.col("start_ts").asc_nulls_last())
+    counts = (begun.union(raised).withColumn("start_ts", F.last("start_ts", ignorenulls=True).over(in_time))
+              .where("batch_no is not null").groupBy("person", "start_ts")
+              .agg(F.count("*").alias("n_alerts"), F.min("batch_no").alias("batch_no")))
+    alerted_at = F.unix_millis("received_at")
+    return (intervals.select("person", "start_ts", "end_ts").join(counts, ["person", "start_ts"], "left")
+            .join(batches.select("batch_no", "received_at"), "batch_no", "left")
+            .select("person", "start_ts", "end_ts", F.coalesce("n_alerts", F.lit(0).cast("bigint")).alias("n_alerts"),
+                    alerted_at.alias("alerted_at"), (alerted_at - F.col("start_ts")).alias("delay_ms")))
+
+
 def daily_presence(intervals: DataFrame, arrivals_df: DataFrame) -> DataFrame:
     """Time present per person and UTC day (intervals split at midnight), with arrivals."""
     days = intervals.select(

@@ -155,6 +155,36 @@ class TrackTable:
         return sorted(changed)
 
 
+    def repair(self, truth: DataFrame) -> DataFrame:
+        """Make the points equal to ``truth`` and report per day and sensor what was not.
+
+        ``n_points`` are the true points, ``n_missing`` of them were not stored and ``n_wrong``
+        stored with another signal or count. Only sensors that differ are replaced, and only
+        days with such a sensor rewritten.
+        """
+        key, day = ["id_counter", "co_mac", "time"], F.floor(F.col("time") / F.lit(DAY_MS)).alias(EPOCH_DAY)
+        truth = materialise(truth.select(*POINT_COLUMNS, day), "true-points")
+        stored = self.points().withColumnsRenamed({"qt_rssi": "stored_rssi", "qt_tracks": "stored_tracks"})
+        missing, extra = F.col("stored_tracks").isNull(), F.col("qt_tracks").isNull()
+        wrong = (F.col("stored_rssi") != F.col("qt_rssi")) | (F.col("stored_tracks") != F.col("qt_tracks"))
+        report = (truth.drop(EPOCH_DAY).join(stored, key, "full").groupBy(day, "id_counter")
+                  .agg(F.count("qt_tracks").alias("n_points"), F.count_if(missing).alias("n_missing"),
+                       F.count_if(wrong).alias("n_wrong"), F.count_if(extra).alias("n_extra"))
+                  .where("n_missing + n_wrong + n_extra > 0"))
+        report = materialise(report, "history-differences")
+        changed = partitions_of(report, EPOCH_DAY)
+        if changed:
+            broken = report.select(EPOCH_DAY, "id_counter")
+            now = self.table.read(changed)
+            kept = now.where("batch_id is null").join(broken, [EPOCH_DAY, "id_counter"], "left_anti")
+            right = (truth.join(broken, [EPOCH_DAY, "id_counter"], "left_semi")
+                     .withColumn("step_ms", F.lit(SECOND_MS).cast("bigint")))
+            self.table.replace(kept.unionByName(now.where("batch_id is not null"))
+                               .unionByName(right, allowMissingColumns=True), changed)
+        return report.select(F.date_from_unix_date(F.col(EPOCH_DAY).cast("int")).alias("day"), "id_counter",
+                             "n_points", "n_missing", "n_wrong")
+
+
 def _merge_steps(points: DataFrame) -> DataFrame:
     """Points of the same sensor, device, time and step combined: max signal, summed count."""
     return (points.groupBy("id_counter", "co_mac", "time", "step_ms")
