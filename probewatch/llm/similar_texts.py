@@ -18,7 +18,10 @@ The join finds every link's component without comparing all pairs:
    keys with. That joins large groups of near copies without forming their pairs.
 5. What is left is compared pair by pair: texts of different components that
    share enough keys and may still be linked. Every link is in some list, so none
-   is lost. Distances to a common hub rule out more pairs, by the triangle inequality.
+   is lost. Two texts that were compared with one hub are bounded by how they differ
+   from it: what either lost of the hub they cannot share, and what they gained they
+   share only if both gained it. Small bitmaps of both differences tell most of that,
+   so variants of one text that drifted apart are not compared with all others.
 
 Texts with equal sets are grouped by digest before all that.
 """
@@ -29,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probewatch.llm.tables import stored
@@ -53,7 +56,11 @@ SET_SCHEMA = "doc_id long, n_shingles long, set_sum long, set_mix long, shingle
 # ``about`` packs the set's size, the rest behind the key, the need and whether the key is
 # made of common shingles, as these rows are the bulk of what is shuffled.
 KEY_SCHEMA = "key long, doc_id long, about long"
-SIZE, REST, NEED, COMMON = "({}about >> 32)", "((({}about >> 4) & 268435455) - 8)", "(({}about >> 1) & 7)", "({}about % 2 = 1)"
+SIZE, REST = "shiftright({}about, 32)", "((shiftright({}about, 4) & 268435455) - 8)"
+NEED, COMMON = "(shiftright({}about, 1) & 7)", "({}about % 2 = 1)"
+
+# The likely original of a list: the text with the fewest rare shingles before the key.
+HUB = f"max_by(struct(doc_id, about), struct({REST} / {SIZE}, -doc_id))".replace("{}", "")
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -186,7 +193,10 @@ def _index_keys(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, common:
 
 
 def _shared_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
-    """Every index key that more than one text may have, with the text's size and rest."""
+    """Every index key that more than one text may have, with the text's size and rest.
+
+    Lists of single shingles come with their hub, which costs no further shuffle here.
+    """
     frequent = documents.sparkSession.sparkContext.broadcast(common)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,8 +215,11 @@ def _shared_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
     # Lists of rare shingles are short, so one task can count each. Keys made of common
     # ones may belong to very many texts; they stay, and the id spreads them.
     common = COMMON.format("")
-    count = F.expr(f"count(1) over (partition by key, if({common}, doc_id, null))")
-    return keys.withColumn("n", count).where(f"n > 1 or {common}").drop("n")
+    in_list = f"over (partition by key, if({common}, doc_id, null))"
+    return (keys.selectExpr("*", f"count(1) {in_list} as n", f"{HUB} {in_list} as hub")
+            .where(f"n > 1 or {common}")
+            .selectExpr("key", "doc_id", "about", f"if({common}, null, hub.doc_id) as hub_id",
+                        f"if({common}, null, hub.about) as hub_about"))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,6 +238,7 @@ def _unpack(packed: pa.Array) -> pa.Array:
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the sizes of the sets' intersection and union.
 
+    ``gained`` and ``lost`` are bitmaps of the shingles that only a and only b has.
     The pairs are stored first: if they turn out small, Spark sends them to the
     texts instead of shuffling the texts.
     """
@@ -234,23 +248,33 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                rows, hashes = [], []
+                rows, hashes, sizes = [], [], []
                 for side in ("text_a", "text_b"):
+                    sizes.append(0)
                     for first, text, found, _ in shingle_sets(_unpack(part.column(side))):
                         rows.append(first + text)
                         hashes.append(found)
-                row = np.concatenate(rows)
-                order, both = sort_within(row, np.concatenate(hashes))
+                        sizes[-1] += len(found)
+                row, found = np.concatenate(rows), np.concatenate(hashes)
+                order, both = sort_within(row, found)
                 shared = np.bincount(row[order[both]], minlength=part.num_rows)
+                alone = ~both
+                alone[:-1] &= ~both[1:]
+                alone = np.sort(order[alone])
+                bits = np.uint64(1) << (found[alone] >> np.uint64(58))
+                only = np.zeros((2, part.num_rows), np.uint64)
+                np.bitwise_or.at(only, ((alone >= sizes[0]).astype(int), row[alone]), bits)
                 yield pa.record_batch({"a": part.column("a"), "b": part.column("b"), "shared": shared,
-                                       "joined": np.bincount(row, minlength=part.num_rows) - shared})
+                                       "joined": np.bincount(row, minlength=part.num_rows) - shared,
+                                       "size_a": np.bincount(row[:sizes[0]], minlength=part.num_rows),
+                                       "gained": only[0].view(np.int64), "lost": only[1].view(np.int64)})
 
     left = texts.select(F.col("doc_id").alias("a"), F.col("packed").alias("text_a"))
     right = (texts.select(F.col("doc_id").alias("b"), F.col("packed").alias("text_b"))
              .join(pairs.select("b"), "b", "left_semi"))
     return (pairs.join(left, "a").join(right, "b")
             .select("a", "b", "text_a", "text_b")
-            .mapInArrow(measure, "a long, b long, shared long, joined long"))
+            .mapInArrow(measure, "a long, b long, shared long, joined long, size_a long, gained long, lost long"))
 
 
 # What two sets must share to be linked, against what can lie behind a common key.
@@ -259,6 +283,9 @@ POSSIBLE = (f"(least({REST.format('a.')}, {REST.format('b.')}) + {SPARE}) * {100
             f">= {THRESHOLD_PERCENT} * {SIZES}")
 NEEDS = f"{NEED.format('a.')}, {NEED.format('b.')}"
 ENOUGH = f"if(least({NEEDS}) = 0, 1, greatest({NEEDS}))"
+# What two sets share at most, by how each differs from a hub that both were compared with.
+WITHIN_HUB = ("a.hub_size - greatest(a.n_lost + bit_count(b.lost & ~a.lost), b.n_lost + bit_count(a.lost & ~b.lost))"
+              " + least(a.n_gained - bit_count(a.gained & ~b.gained), b.n_gained - bit_count(b.gained & ~a.gained))")
 LINKED = f"100 * shared >= {THRESHOLD_PERCENT} * joined"
 
 
@@ -291,10 +318,14 @@ def similar_texts(documents: DataFrame) -> DataFrame:
                    "involved-texts")
 
     # Each text is compared with the likely original that it shares most keys with.
-    hubs = (keys.groupBy("key").agg(F.count("*").alias("n"), F.max_by(
-        F.struct("doc_id", "about"), F.struct(F.expr(f"{REST} / {SIZE}".replace("{}", "")), -F.col("doc_id"))).alias("hub"))
-            .where("n > 1").select("key", "hub.*"))
-    nearest = (keys.alias("a").join(hubs.alias("b"), "key").where(POSSIBLE).where("a.doc_id != b.doc_id")
+    pairs_of = keys.where(COMMON.format(""))
+    hubs = (pairs_of.groupBy("key").agg(F.count("*").alias("n"), F.expr(HUB).alias("hub"))
+            .where("n > 1").selectExpr("key", "hub.doc_id as hub_id", "hub.about as hub_about"))
+    listed = (keys.where("hub_id is not null")
+              .unionByName(pairs_of.drop("hub_id", "hub_about").join(hubs, "key")))
+    nearest = (listed.select(F.struct("doc_id", "about").alias("a"),
+                             F.struct(F.col("hub_id").alias("doc_id"), F.col("hub_about").alias("about")).alias("b"))
+               .where(POSSIBLE).where("a.doc_id != b.doc_id")
                .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
                .agg(F.count("*").alias("n"))
                .groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")))
@@ -320,25 +351,29 @@ def _open_pairs(keys: DataFrame, labels: DataFrame, by_hub: DataFrame, repeated:
     only, which each text's ``FIRST_KEYS`` first keys tell. Ids in ``repeated`` stand
     for several texts, so these pairs are taken at every key.
     """
-    far = by_hub.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"),
-                        F.expr("1 - shared / joined").alias("far"))
-    named = (keys.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    to_hub = by_hub.selectExpr("a as doc_id", "b as hub", "joined - size_a + shared as hub_size",
+                               "joined - size_a as n_lost", "size_a - shared as n_gained", "lost", "gained")
+    named = (keys.select("key", "doc_id", "about").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .withColumn("label", F.coalesce("label", "doc_id")))
     largest = (named.groupBy("key", "label").agg(F.count("*").alias("n"))
                .groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("largest"),
                                    F.count("*").alias("components")).where("components > 1"))
-    mixed = stored(named.join(largest.drop("components"), "key").join(far, "doc_id", "left"), "mixed-lists")
     # Single shingles in the order in which all sets are read (by unsigned hash), then pairs.
-    order = F.struct(F.expr(COMMON.format("")), F.expr("key ^ (-9223372036854775807 - 1)").alias("place"), "key")
-    first = mixed.groupBy("doc_id").agg(
-        F.slice(F.array_sort(F.collect_set(order)), 1, FIRST_KEYS).getField("key").alias("first"))
-    mixed = mixed.join(first.join(repeated, "doc_id", "left_anti"), "doc_id", "left")
+    of_text = Window.partitionBy("doc_id").orderBy(
+        F.expr(COMMON.format("")), F.expr("key ^ (-9223372036854775807 - 1)"))
+    first = F.collect_list(F.expr(f"if(place <= {FIRST_KEYS}, key, null)")).over(
+        of_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    mixed = (named.join(largest.drop("components"), "key")
+             .withColumn("place", F.row_number().over(of_text)).withColumn("first", first).drop("place")
+             .join(repeated.select("doc_id", F.lit(True).alias("repeated")), "doc_id", "left")
+             .withColumn("first", F.expr("if(repeated, null, first)")).drop("repeated")
+             .join(to_hub, "doc_id", "left"))
+    mixed = stored(mixed, "mixed-lists")
     outside = mixed.where("label != largest")
     once = "(b.label = b.largest or a.doc_id < b.doc_id)"
     at_first = "coalesce(get(array_intersect(a.first, b.first), 0), a.key) = a.key"
-    # Linked texts are at most this far apart, and so are their distances to any third.
-    reach = (100 - THRESHOLD_PERCENT) / 100 + 1e-9
-    near = f"not coalesce(a.hub = b.hub and abs(a.far - b.far) > {reach}, false)"
+    near = (f"not coalesce(a.hub = b.hub and ({WITHIN_HUB}) * {100 + THRESHOLD_PERCENT} "
+            f"< {THRESHOLD_PERCENT} * {SIZES}, false)")
     all_seen = (f"a.first is not null and b.first is not null "
                 f"and greatest(size(a.first), size(b.first)) < {FIRST_KEYS}")
     too_few = f"{all_seen} and size(array_intersect(a.first, b.first)) < {ENOUGH}"
