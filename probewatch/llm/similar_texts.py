@@ -215,8 +215,10 @@ def _shared_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
     # Lists of rare shingles are short, so one task can count each. Keys made of common
     # ones may belong to very many texts; they stay, and the id spreads them.
     common = COMMON.format("")
-    in_list = f"over (partition by key, if({common}, doc_id, null))"
-    return (keys.selectExpr("*", f"count(1) {in_list} as n", f"{HUB} {in_list} as hub")
+    spread = f"if({common}, doc_id, null)"
+    in_list = f"over (partition by key, {spread})"
+    # Dealt out before the window, or the hub's structs would be shuffled with every row.
+    return (keys.repartition("key", F.expr(spread)).selectExpr("*", f"count(1) {in_list} as n", f"{HUB} {in_list} as hub")
             .where(f"n > 1 or {common}")
             .selectExpr("key", "doc_id", "about", f"if({common}, null, hub.doc_id) as hub_id",
                         f"if({common}, null, hub.about) as hub_about"))
@@ -363,7 +365,7 @@ def _open_pairs(keys: DataFrame, labels: DataFrame, by_hub: DataFrame, repeated:
         F.expr(COMMON.format("")), F.expr("key ^ (-9223372036854775807 - 1)"))
     first = F.collect_list(F.expr(f"if(place <= {FIRST_KEYS}, key, null)")).over(
         of_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    mixed = (named.join(largest.drop("components"), "key")
+    mixed = (named.join(largest.drop("components"), "key").repartition("doc_id")
              .withColumn("place", F.row_number().over(of_text)).withColumn("first", first).drop("place")
              .join(repeated.select("doc_id", F.lit(True).alias("repeated")), "doc_id", "left")
              .withColumn("first", F.expr("if(repeated, null, first)")).drop("repeated")
