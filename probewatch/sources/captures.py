@@ -172,13 +172,19 @@ def scan_folder(spark: SparkSession, root: str, faults: str) -> DataFrame:
 CUT_OFF, NOT_GZIP, BAD_CHECKSUM, BROKEN = "cut_off", "not_gzip", "bad_checksum", "broken"
 
 
+def fault_kind() -> Column:
+    """What is wrong with a decoded file, by its ``fault``; null for a sound one."""
+    fault = F.col("fault")
+    return (F.when(fault.contains("truncated"), CUT_OFF)
+            .when(fault.contains("incorrect header check"), NOT_GZIP)
+            .when(fault.rlike("incorrect (data|length) check"), BAD_CHECKSUM)
+            .when(fault.isNotNull(), BROKEN))
+
+
 def fault_report(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Damaged ones of ``decoded`` files: the kind of fault and the lines that could be read."""
-    kind = (F.when(F.col("fault").contains("truncated"), CUT_OFF)
-            .when(F.col("fault").contains("incorrect header check"), NOT_GZIP)
-            .when(F.col("fault").rlike("incorrect (data|length) check"), BAD_CHECKSUM).otherwise(BROKEN))
     return (decoded.where(F.col("fault").isNotNull())
-            .select(*keep, "file", kind.alias("fault"), F.size("lines").cast("bigint").alias("n_lines")))
+            .select(*keep, "file", fault_kind().alias("fault"), F.size("lines").cast("bigint").alias("n_lines")))
 
 
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1,

@@ -71,6 +71,39 @@ def capture_ingest_stream(lines: DataFrame, out: str, checkpoint: str,
     return common.start(lines.writeStream.foreachBatch(fn), checkpoint, available_now)
 
 
+UPLOADS_SCHEMA = T.StructType([T.StructField("upload_id", T.LongType()),
+                               T.StructField("file", T.StringType()),
+                               T.StructField("fault", T.StringType())])
+
+
+def upload_job(files: DataFrame, out: str, checkpoint: str, brokers: str | None = None,
+               available_now: bool = False) -> StreamingQuery:
+    """Run the upload job over landed ``files`` (``sources.captures.read_landed_files``).
+
+    Each file is decoded once. Lines before a fault count like all others. Every upload
+    is noted with its fault, if any, before Spark may archive the file, so damaged and
+    empty ones show up in ``upload_report`` too.
+    """
+    publish = ingest_batch_function(out, brokers)
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        batch = batch.persist()
+        publish(captures.file_lines(batch, keep=("upload_id",)), batch_no)
+        uploads = batch.select("upload_id", "file", captures.fault_kind().alias("fault"))
+        common.write_batch_output(uploads, f"{out}/uploads", batch_no)
+        batch.unpersist()
+
+    return common.start(files.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def upload_report(spark, out: str) -> DataFrame:
+    """One row per upload that ``upload_job`` processed: its lines, valid and rejected ones, and fault."""
+    uploads = common.read_batch_outputs(spark, f"{out}/uploads", UPLOADS_SCHEMA).select("upload_id", "file", "fault")
+    counts = ("n_lines", "n_valid", "n_rejected")
+    return (uploads.join(read_report(spark, out).select("upload_id", "file", *counts), ["upload_id", "file"], "left")
+            .fillna(0, list(counts)).select("upload_id", "file", *counts, "fault"))
+
+
 LANDED_SCHEMA = T.StructType([T.StructField("upload_id", T.LongType()),
                               T.StructField("file", T.StringType()),
                               T.StructField("line_no", T.IntegerType()),

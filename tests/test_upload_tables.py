@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 from probewatch.plans import capture
+from probewatch.sources import captures
+from probewatch.streaming import ingest
+
+# A made-up probe line.
+PROBE = b'000003;5E:88:13:A0:6F:C4;2016-03-09;18:02:11.480215;-61dB;Broadcast;"Casa-1"\n'
 
 
 def test_every_line_is_published_or_quarantined(spark, data_root, tmp_path):
@@ -16,3 +22,25 @@ def test_every_line_is_published_or_quarantined(spark, data_root, tmp_path):
     assert published and quarantined
     assert (report.n_valid, report.n_rejected) == (published, quarantined)
     assert report.n_lines == published + quarantined
+
+
+def test_upload_job_reports_damaged_and_empty_uploads_and_resumes(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+
+    def run(uploads):
+        for upload_id, data in uploads.items():
+            (landing / f"upload_id={upload_id}").mkdir(parents=True)
+            (landing / f"upload_id={upload_id}" / "a.log.gz").write_bytes(data)
+        files = captures.read_landed_files(spark, str(landing), 10)
+        ingest.upload_job(files, out, str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+
+    # Deliberately damaged uploads beside sound ones.
+    wrong_sum = bytearray(gzip.compress(PROBE))
+    wrong_sum[-8] ^= 1
+    run({1: gzip.compress(PROBE + b"no probe\n" + PROBE), 2: gzip.compress(b""), 3: b"<html>", 4: bytes(wrong_sum)})
+    run({5: gzip.compress(PROBE)})
+    report = sorted(tuple(r) for r in ingest.upload_report(spark, out).collect())
+    assert report == [(1, "a.log.gz", 3, 2, 1, None), (2, "a.log.gz", 0, 0, 0, None), (3, "a.log.gz", 0, 0, 0, "not_gzip"),
+                      (4, "a.log.gz", 1, 1, 0, "bad_checksum"), (5, "a.log.gz", 1, 1, 0, None)]
+    sent = sorted((r.upload_id, r.line_no) for r in ingest.read_published(spark, out).collect())
+    assert sent == [(1, 1), (1, 3), (4, 1), (5, 1)]
