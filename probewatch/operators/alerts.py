@@ -101,11 +101,11 @@ def daily_presence(intervals: DataFrame, arrivals_df: DataFrame) -> DataFrame:
 
 
 def alert_messages(arrivals_df: DataFrame, sender: str, recipients: list[str],
-                   subject: str = ALERT_SUBJECT) -> DataFrame:
+                   subject: str = ALERT_SUBJECT, keep: tuple[str, ...] = ()) -> DataFrame:
     """One message per arrival: ``<person> has arrived at <yyyy/MM/dd HH:mm:ss UTC>``."""
     to = F.array(*[F.lit(r) for r in recipients]).cast(T.ArrayType(T.StringType()))
     return arrivals_df.select(
-        "person", "ts_timestamp",
+        *keep, "person", "ts_timestamp",
         F.lit(sender).alias("sender"),
         to.alias("recipients"),
         F.lit(subject).alias("subject"),

@@ -22,16 +22,16 @@ FIRST_SIGHTING_SQL = (
     "FROM probes GROUP BY co_mac")
 
 
-def track_seconds(probes: DataFrame) -> DataFrame:
-    """Peak signal and probe count per sensor, device and second."""
-    return (probes.groupBy(*TRACK_KEY)
+def track_seconds(probes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Peak signal and probe count per sensor, device and second (and per value of ``by``)."""
+    return (probes.groupBy(*by, *TRACK_KEY)
             .agg(F.max("qt_rssi").alias("qt_rssi"),
                  F.count(F.lit(1)).alias("qt_tracks")))
 
 
-def track_points(tracks: DataFrame) -> DataFrame:
+def track_points(tracks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per-second tracks shaped as points of the ``track_seconds`` series."""
-    return tracks.select("id_counter", "co_mac", F.col("ts_timestamp").alias("time"),
+    return tracks.select(*keep, "id_counter", "co_mac", F.col("ts_timestamp").alias("time"),
                          "qt_rssi", "qt_tracks")
 
 

@@ -5,7 +5,9 @@ Layout under the store folder::
     batches/series=<name>/batch_no=<n>/written=<token>/day=<yyyy-mm-dd>/part-*.parquet
     compacted/series=<name>/day=<yyyy-mm-dd>/part-*.parquet   (batch_no and written kept as columns)
 
-Streaming jobs write each micro-batch into a folder of its own, so a retried or
+A micro-batch that holds many batches, such as one per upload, is stored as one batch
+whose points keep their own number, so the number of files does not grow with that
+of uploads. Streaming jobs write each micro-batch into a folder of its own, so a retried or
 replayed batch replaces exactly what it wrote before, and a write costs the same
 however many batches came earlier. Every write has a new random token. Compaction
 rewrites each closed day into a few files under ``compacted/`` and never deletes
@@ -35,15 +37,19 @@ TRACK_POINT_FIELDS = [
 ]
 # The token of the write that a row comes from.
 WRITTEN = T.StructField("written", T.StringType())
+# The batch that a point counts to, if not the one that it was written with.
+OWN_BATCH = T.StructField("own_batch_no", T.LongType())
 KEYS = ["series", "day", "batch_no", "written"]
 ROWS_PER_FILE = 5_000_000
 BATCHES_SCHEMA = T.StructType(TRACK_POINT_FIELDS + [
+    OWN_BATCH,
     WRITTEN,
     T.StructField("series", T.StringType()),
     T.StructField("day", T.DateType()),
     T.StructField("batch_no", T.LongType()),
 ])
 COMPACTED_SCHEMA = T.StructType(TRACK_POINT_FIELDS + [
+    OWN_BATCH,
     WRITTEN,
     T.StructField("batch_no", T.LongType()),
     T.StructField("series", T.StringType()),
@@ -64,10 +70,12 @@ def write_batch(points: DataFrame, store: str, series: str, batch_no: int) -> No
     """Write one batch's points (id_counter, co_mac, time, qt_rssi, qt_tracks).
 
     Replaces all that was stored for the batch before; other batches are neither
-    read nor listed. An exception here fails the micro-batch, which Spark then
-    retries or stops on.
+    read nor listed. Points with a ``batch_no`` of their own are read back with that.
+    An exception here fails the micro-batch, which Spark then retries or stops on.
     """
+    own = F.col("batch_no") if "batch_no" in points.columns else F.lit(None)
     (points.select(*[F.col(f.name).cast(f.dataType) for f in TRACK_POINT_FIELDS],
+                   own.cast(OWN_BATCH.dataType).alias(OWN_BATCH.name),
                    F.lit(uuid.uuid4().hex).alias("written"), utc_day(F.col("time")).alias("day"))
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("written", "day")
      .parquet(f"{_batches(store)}/{partition_folder('series', series)}/batch_no={batch_no}"))
@@ -99,7 +107,7 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
         compacted = spark.read.schema(COMPACTED_SCHEMA).parquet(_compacted(store))
         points = (points.join(fresh, KEYS, "left_semi")
                   .unionByName(compacted.join(batches, KEYS, "left_semi")))
-    return points.select(*STORE_COLUMNS)
+    return points.withColumn("batch_no", F.coalesce(OWN_BATCH.name, "batch_no")).select(*STORE_COLUMNS)
 
 
 def _day_of(ms: int) -> datetime.date | None:

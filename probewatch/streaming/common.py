@@ -7,6 +7,10 @@ files instead of adding to them. Keyed state that the jobs carry from batch to
 batch is a small table written as one snapshot per batch inside the query's
 checkpoint folder; batch ``n`` reads the newest snapshot older than ``n``, so
 rerunning a batch sees the same state as its first attempt.
+
+A micro-batch may hold many batches in the job's own sense, such as one per upload.
+Its rows then bring their own ``batch_no``, which is stored beside the micro-batch's
+number and returned in its place.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from probewatch.sources.storage import list_dirs, table_exists
 
 BATCH_INTERVAL = "20 seconds"
+OWN_BATCH = "own_batch_no"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = False,
@@ -47,7 +52,7 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
 
 def write_batch_output(df: DataFrame, path: str, batch_no: int) -> None:
     """Write one micro-batch's rows as the ``batch_no`` partition of ``path``, replacing it."""
-    (df.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+    (df.withColumnRenamed("batch_no", OWN_BATCH).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_no")
@@ -56,8 +61,9 @@ def write_batch_output(df: DataFrame, path: str, batch_no: int) -> None:
 
 def read_batch_outputs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All batches written by ``write_batch_output``; batch_no first. Empty when none."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_no", T.LongType())])
-    cols = ["batch_no"] + [f.name for f in schema.fields]
+    full = T.StructType(list(schema.fields) + [T.StructField(OWN_BATCH, T.LongType()),
+                                               T.StructField("batch_no", T.LongType())])
+    cols = [F.coalesce(OWN_BATCH, "batch_no").alias("batch_no")] + [f.name for f in schema.fields]
     if not table_exists(spark, path):
         return spark.createDataFrame([], full).select(*cols)
     return spark.read.schema(full).parquet(path).select(*cols)
