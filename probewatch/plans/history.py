@@ -118,11 +118,7 @@ class TrackTable:
         """
         day = F.floor(F.col("time") / F.lit(DAY_MS)).alias(EPOCH_DAY)
         batches = materialise(batches.select("batch_id", "apply_no", *POINT_COLUMNS, day), "track-batches")
-        first = batches.groupBy("batch_id").agg(F.min("apply_no").alias("apply_no"))
-        taken = (self.table.read(partitions_of(batches, EPOCH_DAY)).where("batch_id is not null")
-                 .select(EPOCH_DAY, "batch_id"))
-        fresh = (batches.join(first, ["batch_id", "apply_no"], "left_semi")
-                 .join(taken, [EPOCH_DAY, "batch_id"], "left_anti"))
+        fresh = self._not_taken(batches)
         changed = partitions_of(fresh, EPOCH_DAY)
         if not changed:
             return []
@@ -134,6 +130,18 @@ class TrackTable:
         self.table.replace(points.withColumn(EPOCH_DAY, day).unionByName(ids, allowMissingColumns=True), changed)
         return sorted(changed)
 
+    def _not_taken(self, batches: DataFrame) -> DataFrame:
+        """Rows of ``batches`` that their day has not taken, of each batch's first application.
+
+        The ids are stored apart from the points: where they are few, Spark sends them to
+        the points instead of shuffling all points by batch.
+        """
+        first = materialise(batches.groupBy("batch_id").agg(F.min("apply_no").alias("apply_no")), "first-applications")
+        taken = materialise(self.table.read(partitions_of(batches, EPOCH_DAY)).where("batch_id is not null")
+                            .select(EPOCH_DAY, "batch_id"), "taken-batches")
+        return (batches.join(first, ["batch_id", "apply_no"], "left_semi")
+                .join(taken, [EPOCH_DAY, "batch_id"], "left_anti"))
+
     def coarsen(self, today: datetime.date, ages: dict[int, int] | None = None) -> list[int]:
         """Merge the points of aged days into longer steps; return the days rewritten.
 

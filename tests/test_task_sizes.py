@@ -5,6 +5,8 @@ from __future__ import annotations
 import pandas as pd
 
 from probewatch.functions import series_json
+from probewatch.plans import history
+from probewatch.session import materialise, work_path
 
 
 def test_bodies_are_decoded_in_steps():
@@ -13,3 +15,14 @@ def test_bodies_are_decoded_in_steps():
     assert [b for s in steps for b in s] == list(bodies) and len(steps) == 3
     assert all(sum(len(b or "") for b in s[1:]) <= 100 for s in steps)
     assert [len(s) for s in series_json.in_steps(pd.Series([], dtype=object))] == []
+
+
+def test_points_are_not_shuffled_by_batch(spark):
+    table = history.TrackTable(spark, work_path(spark, "tracks"))
+    points = spark.range(1000).selectExpr("string(id % 3) AS batch_id", "int(id % 2) AS apply_no", "1 AS id_counter",
+                                          "string(id) AS co_mac", "id * 1000 AS time", "-50 AS qt_rssi", "1L AS qt_tracks")
+    table.merge(points.where("batch_id = '0'"))
+    fresh = table._not_taken(materialise(points.selectExpr("*", "0L AS epoch_day"), "batches"))
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert {r.batch_id for r in fresh.collect()} == {"1", "2"} and fresh.count() == 333
