@@ -3,7 +3,8 @@
 A slot is one sensor's minute. Pairs come from a self-join of the distinct
 (slot, device) rows on the slot, so the work per slot is bounded by how many
 devices one sensor can hear in one minute, and grows linearly with the number
-of slots. The always-on device pairs with everyone but adds only one row per
+of slots. The join is cut into tasks by the number of pairs that the slots hold, not
+by the far smaller size of their rows. The always-on device pairs with everyone but adds only one row per
 slot. Pair counts are map-side combined before their shuffle.
 
 Groups are connected components of the pair graph, found by min-label
@@ -23,6 +24,8 @@ from probewatch.session import checkpoint_root, materialise
 
 MIN_SHARED_SLOTS = 10
 HUB_SHARE = 0.01
+# A task counts at most about so many different pairs in memory.
+PAIRS_PER_TASK = 4_000_000
 
 
 def slots(probes: DataFrame) -> DataFrame:
@@ -43,7 +46,8 @@ def co_presence_pairs(slot_rows: DataFrame, min_slots: int = MIN_SHARED_SLOTS) -
     slot_rows = materialise(slot_rows, "slots")
     eligible = (slot_rows.groupBy("co_mac").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_slots).select("co_mac"))
-    kept = slot_rows.join(eligible, "co_mac", "left_semi")
+    kept = materialise(slot_rows.join(eligible, "co_mac", "left_semi"), "shared-slots")
+    kept = kept.repartition(pair_tasks(kept), "id_counter", "minute_ms")
     a = kept.select("id_counter", "minute_ms", F.col("co_mac").alias("mac_a"))
     b = kept.select("id_counter", "minute_ms", F.col("co_mac").alias("mac_b"))
     return (a.join(b, ["id_counter", "minute_ms"])
@@ -53,6 +57,14 @@ def co_presence_pairs(slot_rows: DataFrame, min_slots: int = MIN_SHARED_SLOTS) -
             .where(F.col("n_slots") >= min_slots))
 
 
+def pair_tasks(slot_rows: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> int:
+    """Into how many tasks to cut the pairing of ``slot_rows``; one at least for every core."""
+    size = F.count(F.lit(1))
+    n_pairs = (slot_rows.groupBy("id_counter", "minute_ms").agg((size * (size - 1) / 2).alias("n"))
+               .agg(F.sum("n")).first()[0]) or 0
+    return max(int(n_pairs // pairs_per_task) + 1, slot_rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def hub_addresses(slot_rows: DataFrame, share: float = HUB_SHARE) -> DataFrame:
     """Addresses present in more than ``share`` of all slots (they would join everything).
 
