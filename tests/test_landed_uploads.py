@@ -38,3 +38,20 @@ def test_every_upload_is_a_batch_of_its_own(spark, tmp_path):
         [(0, 0), (3, 50), (5, 40)],
         [(0, 0, 1), (0, 1, 1), (1, 10, 2), (3, 50, 1), (4, 5, 1), (5, 40, 1)],
         [0, 3, 5], [0, 1, 3, 4, 5])
+
+
+def test_many_uploads_are_listed_in_a_few_tasks_per_core(spark, tmp_path):
+    for n in range(60):
+        folder = tmp_path / f"upload_id={n}"
+        folder.mkdir()
+        (folder / "a.log.gz").write_bytes(gzip.compress(b"no probe\n"))
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing of landed uploads")
+    try:
+        captures.read_landed_files(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages
+    assert all(tracker.getStageInfo(stage).numTasks <= 4 * context.defaultParallelism for stage in stages)
