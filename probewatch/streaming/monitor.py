@@ -110,7 +110,9 @@ def run_alarm(probes: DataFrame, batch_no: int, settings: AlarmSettings,
     """Arrivals (and alerts) of one micro-batch, then its state snapshot."""
     if "batch_no" not in probes.columns:
         probes = probes.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-    minima = person_minima(probes, settings.watchlist).persist()
+    # The watch list is matched in a pass of its own, so parsed lines are first cut to what the alarm needs.
+    sightings = probes.groupBy("batch_no", "co_mac").agg(F.min("ts_timestamp").alias("ts_timestamp")).persist()
+    minima = person_minima(sightings, settings.watchlist).persist()
     arrivals_df, new_state = alarm_step(minima, state.before(batch_no),
                                         settings.gap_ms, settings.seed_ms)
     common.write_batch_output(arrivals_df, f"{out}/arrivals", batch_no)
@@ -119,6 +121,7 @@ def run_alarm(probes: DataFrame, batch_no: int, settings: AlarmSettings,
         common.write_batch_output(alerts.outbox_rows(messages, keep=("batch_no",)), f"{out}/outbox", batch_no)
     state.save(new_state, batch_no)
     minima.unpersist()
+    sightings.unpersist()
 
 
 def monitor_batch_function(spark: SparkSession, out: str, checkpoint: str,
