@@ -9,12 +9,14 @@ texts in which such places are in doubt are given to the tokenizer whole.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from probewatch.llm.textarrays import SPACES, TextBlock, text_blocks
+from probewatch.llm.textarrays import LOWER_TABLE, SPACES, TextBlock, byte_table, text_blocks
 
 MAX_REMEMBERED = 700_000
 
@@ -23,6 +25,9 @@ MAX_REMEMBERED = 700_000
 # an ASCII letter in one letter case but not in the other.
 _DOUBTFUL = np.isin(np.arange(256), [0x1C, 0x1D, 0x1E, 0x1F, 0xCC, 0xCD])
 
+_LETTERS = byte_table("abcdefghijklmnopqrstuvwxyz")
+_MARKS = byte_table("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
+
 
 def default_vocabulary(name: str) -> str:
     """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -47,7 +52,8 @@ class WordCache:
     """A tokenizer file plus the encodings of words seen so far.
 
     ``keeps_spaces`` tells byte-level vocabularies, in which a space belongs to
-    the word after it, from those that drop white space and letter case.
+    the word after it, from those that drop white space and letter case. The latter also
+    start anew at a mark after a letter, so a word is encoded once for all marks after it.
     """
 
     def __init__(self, vocabulary: str, keeps_spaces: bool):
@@ -57,11 +63,13 @@ class WordCache:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.keeps_spaces = keeps_spaces
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str | bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        ids = [x.ids for x in found]
+        data = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        return [data[a:b] for a, b in pairwise(accumulate((4 * len(x) for x in ids), initial=0))]
 
     def _whole(self, block: TextBlock) -> np.ndarray:
         """Texts that must not be cut."""
@@ -79,11 +87,19 @@ class WordCache:
         follows[last] = True
         return block.per_text(doubt & follows) > 0
 
-    def _words(self, text: str) -> list[str]:
+    def _words(self, block: TextBlock, strings: list[str]) -> Iterator[list[str] | list[bytes]]:
+        """The words of each text, as bytes where letter case is dropped."""
         if self.keeps_spaces:
-            first, *rest = text.split(" ")
-            return [first, *(" " + word for word in rest)]
-        return (text.lower() if text.isascii() else text.encode().lower().decode()).split()
+            for text in strings:
+                first, *rest = text.split(" ")
+                yield [first, *(" " + word for word in rest)]
+            return
+        data = LOWER_TABLE[block.bytes]
+        cuts = np.flatnonzero(_LETTERS[data[:-1]] & _MARKS[data[1:]]) + 1
+        starts = (block.starts + np.searchsorted(cuts, block.starts)).tolist()
+        spaced = np.insert(data, cuts, 0x20).tobytes()
+        for begin, end in pairwise(starts):
+            yield spaced[begin:end].split()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers; null counts as empty."""
@@ -93,11 +109,11 @@ class WordCache:
             whole = self._whole(block)
             for i, text in enumerate(strings):
                 whole[i] |= not self.keeps_spaces and "<|" in text
-            words = [[] if w else self._words(t) for t, w in zip(strings, whole)]
+            words = [[] if w else ws for ws, w in zip(self._words(block, strings), whole)]
             if len(self.known) > MAX_REMEMBERED:
                 self.known.clear()
-            new = list(set().union(*words) - self.known.keys())
-            self.known.update(zip(new, self._ids(new)))
+            new = [w for w in set().union(*words) if w not in self.known]
+            self.known.update(zip(new, self._ids([w if self.keeps_spaces else w.decode() for w in new])))
             known = self.known.__getitem__
             out += [self._ids([t])[0] if w else b"".join(map(known, ws))
                     for t, w, ws in zip(strings, whole, words)]

@@ -37,6 +37,12 @@ def test_remembered_words_give_the_library_ids(vocabularies):
         assert [t for t, a, b in zip(texts, got, want) if a != b] == []
 
 
+def test_a_word_is_encoded_once_for_all_marks_after_it(vocabularies):
+    cache = WordCache(f"{vocabularies}/word_bpe_49k.json", keeps_spaces=False)
+    cache.encode(pa.array(["Maker, maker! maker)", "maker's maker..."]))
+    assert [word for word in cache.known if b"maker" in word] == [b"maker"]
+
+
 def test_tree_gives_the_ids_of_the_whole_text(vocabularies):
     path = f"{vocabularies}/byte_bpe_50k.tiktoken"
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
