@@ -46,6 +46,20 @@ def history_lines(capture: DataFrame, records: DataFrame) -> DataFrame:
     return files.unionByName(from_topics)
 
 
+PROBE_KEYS = [*rollups.TRACK_KEY, "qt_rssi"]
+
+
+def _parsed_or_rejected(classified: DataFrame) -> DataFrame:
+    """Valid lines as the probe columns that a rollup needs, rejected ones with their text.
+
+    Both are read from this, so that the raw text is deduplicated and checked once.
+    """
+    rejected = F.col("reason").isNotNull()
+    parsed = classified.select("*", F.when(~rejected, F.struct(*pl.probe_fields(F.col("value")))).alias("probe"))
+    return parsed.select("reason", *[F.when(rejected, F.col(c)).alias(c) for c in ("source", "position", "value")],
+                         *[F.col(f"probe.{c}").alias(c) for c in PROBE_KEYS])
+
+
 def build_track_history(capture: DataFrame, records: DataFrame, table: str,
                         quarantine: str | None = None, batch: str = "all") -> DataFrame:
     """Write the day-partitioned per-second history; return it as written.
@@ -55,13 +69,16 @@ def build_track_history(capture: DataFrame, records: DataFrame, table: str,
     source and reason, partitioned by ``batch``, the caller's name for this input:
     running a batch again replaces its rejects and leaves those of others.
     """
-    lines = history_lines(capture, records)
-    classified = ingest.classify_lines(lines)
+    classified = ingest.classify_lines(history_lines(capture, records))
     if quarantine:
-        (classified.where(F.col("reason").isNotNull()).withColumn("batch", F.lit(batch))
+        classified = materialise(_parsed_or_rejected(classified), "classified-lines")
+        (classified.where(F.col("reason").isNotNull()).select("source", "position", "value", "reason")
+         .withColumn("batch", F.lit(batch))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(quarantine))
-    probes = classified.where(F.col("reason").isNull()).select(*pl.probe_fields(F.col("value")))
+        probes = classified.where(F.col("reason").isNull()).select(*PROBE_KEYS)
+    else:
+        probes = classified.where(F.col("reason").isNull()).select(*pl.probe_fields(F.col("value")))
     history = (rollups.track_points(rollups.track_seconds(probes))
                .withColumn("day", utc_day(F.col("time")))
                .select(*HISTORY_COLUMNS))

@@ -11,6 +11,8 @@ from collections import Counter, defaultdict
 import duckdb
 
 from probewatch.plans import history
+from probewatch.session import work_path
+from probewatch.sources import tables
 
 ANY = "[^\n\r\x85\u2028\u2029]"
 LINE = re.compile(
@@ -59,3 +61,25 @@ def test_history_matches_python(spark, tiny_tables):
     assert got == expected
     again = Counter(tuple(r) for r in history.track_seconds_table(spark, tiny_tables, table).collect())
     assert again == expected
+
+
+def test_raw_lines_are_read_once_for_history_and_quarantine(spark):
+    # Made-up lines: two probes of one second, a line that is no probe, and a date that does not exist.
+    probe = '000007;AA:BB:CC:DD:EE:FF;2016-03-01;10:00:00.000000;-{}dB;00:00:00:00:00:00;"home"'
+    values = [probe.format(50), probe.format(40), "no probe", probe.format(50).replace("03-01", "02-31")]
+    lines = spark.createDataFrame([("a.gz", i, v) for i, v in enumerate(values, 1)], tables.CAPTURE_LINES)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    quarantine = work_path(spark, "rejects")
+    built = history.build_track_history(lines.mapInArrow(counted, lines.schema),
+                                        spark.createDataFrame([], tables.TOPIC_RECORDS),
+                                        work_path(spark, "tracks"), quarantine)
+    assert [(r.id_counter, r.qt_rssi, r.qt_tracks) for r in built.collect()] == [(7, -40, 2)]
+    rejects = spark.read.parquet(quarantine).select("source", "position", "value").collect()
+    assert sorted(map(tuple, rejects)) == sorted(("capture", f"a.gz#{i}", values[i - 1]) for i in (3, 4))
+    assert n_read.value == len(values)
