@@ -22,6 +22,8 @@ The join finds every link's component without comparing all pairs:
    from it: what either lost of the hub they cannot share, and what they gained they
    share only if both gained it. Small bitmaps of both differences tell most of that,
    so variants of one text that drifted apart are not compared with all others.
+   A larger bitmap of each whole set then bounds what the remaining pairs share. Only
+   texts of pairs that pass are sent to be compared, as texts are far larger.
 
 Texts with equal sets are grouped by digest before all that.
 """
@@ -52,7 +54,7 @@ SPARE_SIZE = 16
 # Keys by which two texts find the first that they share; each list entry carries them.
 FIRST_KEYS = 8
 
-SET_SCHEMA = "doc_id long, n_shingles long, set_sum long, set_mix long, shingle long, texts long"
+SET_SCHEMA = "doc_id long, n_shingles long, set_sum long, set_mix long, sketch binary, shingle long, texts long"
 # ``about`` packs the set's size, the rest behind the key, the need and whether the key is
 # made of common shingles, as these rows are the bulk of what is shuffled.
 KEY_SCHEMA = "key long, doc_id long, about long"
@@ -95,6 +97,32 @@ def _digests(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> tuple[n
     return sums[0], sums[1]
 
 
+def sketches(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A bitmap of each set, with four to eight bits per shingle and a power of two in all."""
+    bits = 1 << np.ceil(np.log2(4 * np.maximum(sizes, 2))).astype(np.int64)
+    ends = np.cumsum(bits)
+    marks = np.zeros(ends[-1] if len(ends) else 0, bool)
+    marks[(ends - bits)[text] + (hashes & (bits - 1)[text].astype(np.uint64)).astype(np.int64)] = True
+    offsets = np.concatenate([[0], ends >> 3]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [
+        None, pa.py_buffer(offsets), pa.py_buffer(np.packbits(marks, bitorder="little"))])
+
+
+def most_shared(size_a: int, sketch_a: bytes, size_b: int, sketch_b: bytes) -> int:
+    """How many shingles two sets share at most: a bit that only one has stands for one that the other lacks."""
+    n_bytes = min(len(sketch_a), len(sketch_b))
+    a, b = (_folded(sketch, n_bytes) for sketch in (sketch_a, sketch_b))
+    return min(size_a - (a & ~b).bit_count(), size_b - (b & ~a).bit_count())
+
+
+def _folded(sketch: bytes, n_bytes: int) -> int:
+    """The bitmap that the same set has in ``n_bytes``."""
+    folded = 0
+    for at in range(0, len(sketch), n_bytes):
+        folded |= int.from_bytes(sketch[at:at + n_bytes], "little")
+    return folded
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per text, and rows for shingles found in several texts of a chunk."""
     seen: list[np.ndarray] = []
@@ -104,7 +132,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, counts = np.unique(np.concatenate(seen), return_counts=True)
         often = counts > 1
         nothing = pa.nulls(int(often.sum()), pa.int64())
-        return pa.record_batch([nothing] * 4 + [pa.array(shingles[often].view(np.int64)),
+        return pa.record_batch([nothing] * 4 + [pa.nulls(len(nothing), pa.binary()),
+                                                pa.array(shingles[often].view(np.int64)),
                                                 pa.array(counts[often])], names=names)
 
     names = [column.split()[0] for column in SET_SCHEMA.split(", ")]
@@ -113,7 +142,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = _digests(text, hashes, sizes)
             nothing = pa.nulls(len(sizes), pa.int64())
             yield pa.record_batch([batch.column("doc_id").slice(first, len(sizes)), pa.array(sizes),
-                                   pa.array(a), pa.array(b), nothing, nothing], names=names)
+                                   pa.array(a), pa.array(b), sketches(text, hashes, sizes), nothing, nothing],
+                                  names=names)
             new = _first_of_equals(a, b, known)
             seen.append(hashes[new[text]])
             held += len(seen[-1])
@@ -279,6 +309,26 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(measure, "a long, b long, shared long, joined long, size_a long, gained long, lost long"))
 
 
+def _still_possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that may be linked by the sketches of their sets."""
+    pairs = stored(pairs, "sketched-pairs")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [batch.column(name).to_pylist() for name in ("size_a", "size_b")]
+            sketches = [batch.column(name).to_pylist() for name in ("sketch_a", "sketch_b")]
+            possible = [(100 + THRESHOLD_PERCENT) * most_shared(m, a, n, b) >= THRESHOLD_PERCENT * (m + n)
+                        for m, n, a, b in zip(*sizes, *sketches)]
+            yield batch.select(["a", "b"]).filter(pa.array(possible, pa.bool_()))
+
+    def side(name: str) -> DataFrame:
+        return (sets.selectExpr(f"doc_id as {name}", f"n_shingles as size_{name}", f"sketch as sketch_{name}")
+                .join(pairs.select(name), name, "left_semi"))
+
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b")
+            .mapInArrow(check, "a long, b long").distinct())
+
+
 # What two sets must share to be linked, against what can lie behind a common key.
 SIZES = f"({SIZE.format('a.')} + {SIZE.format('b.')})"
 POSSIBLE = (f"(least({REST.format('a.')}, {REST.format('b.')}) + {SPARE}) * {100 + THRESHOLD_PERCENT} "
@@ -336,7 +386,7 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     labels = stored(connected_components(links, "a", "b"), "components")
 
     repeated = sets.groupBy("doc_id").count().where("count > 1")
-    late = _compare(_open_pairs(keys, labels, by_hub, repeated), texts)
+    late = _compare(_still_possible(_open_pairs(keys, labels, by_hub, repeated), sets), texts)
     more = stored(late.where(LINKED).select("a", "b"), "late-links")
     if not more.isEmpty():
         labels = connected_components(links.union(more), "a", "b")

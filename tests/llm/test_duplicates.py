@@ -8,10 +8,11 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 from odd_texts import odd_rows, prose
 
 from probewatch.llm.exact_copies import drop_copies, find_copies
-from probewatch.llm.similar_texts import drop_similar, similar_texts
+from probewatch.llm.similar_texts import drop_similar, most_shared, shingle_sets, similar_texts, sketches
 
 
 def shingles(text: str | None) -> set:
@@ -97,3 +98,16 @@ def test_stored_documents_match_brute_force(spark, tiny_tables):
     rows = [(r.doc_id, r.text) for r in documents.collect()]
     found = {r.doc_id: r.component_id for r in similar_texts(documents).collect()}
     assert found == components(rows)
+
+
+def test_sketches_bound_what_two_texts_share():
+    words = [f"w{i}" for i in range(1200)]
+    for n_a, n_b, n_both in [(400, 400, 200), (400, 400, 390), (900, 300, 300), (300, 900, 10), (3, 3, 3), (6, 0, 0)]:
+        texts = [" ".join(words[:n_a]), " ".join(words[n_a - n_both:n_a - n_both + n_b])]
+        _, text, hashes, sizes = next(shingle_sets(pa.array(texts)))
+        a, b = sketches(text, hashes, sizes).to_pylist()
+        shared = len(set(hashes[text == 0].tolist()) & set(hashes[text == 1].tolist()))
+        bound = most_shared(sizes[0], a, sizes[1], b)
+        assert shared <= bound == most_shared(sizes[1], b, sizes[0], a)
+        if n_both == 200:  # half in common: told apart without the texts
+            assert 175 * bound < 75 * sizes.sum()
